@@ -39,4 +39,4 @@ def parse_iso_date(text: Column | str) -> Column:
     """A ``YYYY-MM-DD`` text as a date; NULL when the text is not a valid day."""
     text = _col(text)
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
