@@ -106,7 +106,7 @@ def load_to_bronze(spark: SparkSession, stock_feed: DataFrame, lake: str, start=
                       zone(lake, "bronze", FEED + "_quarantine"), ["ds", "source"], "json", mode=mode,
                       ignoreNullFields="false")
     if rerun != "append":
-        cleared = _empty_pairs(spark, responses, read_bronze(spark, lake).where(in_range(F.col("ds"), start, end)))
+        cleared = _empty_pairs(spark, responses, records)
         clear_partitions(spark, zone(lake, "bronze"), cleared, BRONZE_FILE_SCHEMA.replace(", ds date, source string", ""),
                          "json")
     responses.unpersist()
@@ -130,6 +130,12 @@ def load_to_silver(spark: SparkSession, lake: str, start=None, end=None, rerun:
     mode = "append" if rerun == "append" else "overwrite"
     write_partitioned(silver.select("fetch_id", "source", "date", "product_id", "store_id", "ds"),
                       zone(lake, "silver"), ["ds"], "parquet", mode=mode)
+    if rerun != "append":
+        # Days of the range whose bronze became empty keep no silver rows.
+        stale = (read_silver(spark, lake).where(in_range(F.col("ds"), start, end)).select("ds").distinct()
+                 .join(bronze.select("ds").distinct(), "ds", "left_anti").collect())
+        clear_partitions(spark, zone(lake, "silver"), [[("ds", r["ds"])] for r in stale],
+                         "fetch_id bigint, source string, date date, product_id bigint, store_id bigint", "parquet")
 
 
 def read_silver(spark: SparkSession, lake: str) -> DataFrame:
