@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.calendar import iso_weekday
 from lakeshelf.operators.joins import copies_with_film
 from lakeshelf.plans.feed import reported_products
+from lakeshelf.session import checkpoint_root
 from lakeshelf.sources.tables import Tables
 
 # ---------------------------------------------------------------- late returns
@@ -37,6 +38,9 @@ def rental_cases(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> Da
          .join(copies, "inventory_id").join(renter_rentals, "customer_id"))
     due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
     return r.withColumns({
+        "rental_rate": F.coalesce("rental_rate", F.lit(0.0)),
+        "length": F.coalesce("length", F.lit(0)),
+        "rating": F.coalesce("rating", F.lit("unknown")),
         "hour": F.hour("rental_date"), "weekday": iso_weekday("rental_date"),
         "store": F.col("store_id").cast("string"),
         "late": F.when(F.col("return_date").isNotNull(), (F.col("return_date") > due).cast("double"))})
@@ -120,6 +124,8 @@ def out_of_stock_next_day(grid: DataFrame, holdout_days: int = 28):
     held-out accuracy, refit on every labelled day and forecast the day
     after the last report from the last day's features. Returns
     ``(forecast, accuracy)``."""
+    checkpoint_root(grid.sparkSession)
+    grid = grid.checkpoint()
     labelled = grid.where(F.col("out_next").isNotNull())
     last = labelled.agg(F.max("ds")).first()[0]
     cut = last - dt.timedelta(days=holdout_days)
