@@ -40,23 +40,62 @@ def actor_costar_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return costar_pagerank(Tables(spark, root).film_actor)
 
 
-def cast_similarity(film_actor: DataFrame, k: int = 5) -> DataFrame:
+def cast_similarity(film_actor: DataFrame, k: int = 5, hot_threshold: int = 64) -> DataFrame:
     """For each film, the ``k`` films with the greatest Jaccard overlap of
     distinct cast (> 0), ties to the smaller film id.
 
-    Overlaps are counted per shared actor and summed per film pair (the
-    per-pair partial sums combine map-side); cast sizes come from one
-    aggregation and are joined on both sides; the per-film top ``k`` is a
-    window with a partial group limit before its shuffle."""
+    Listing every pair of films through each shared actor costs the square of
+    an actor's film count, which explodes for very popular actors. Actors in
+    more than ``hot_threshold`` films are therefore handled apart:
+
+    * pairs are listed only through ordinary actors (at most
+      ``hot_threshold`` films each, so at most ``hot_threshold`` pairs per
+      link); each listed pair gets its exact overlap, popular actors
+      included, from the two films' sets of popular actors;
+    * a film g that shares only popular actors with f shares some set S of
+      them, and its Jaccard ``|S| / (|f| + |g| - |S|)`` falls as its cast
+      grows. For every set S of popular actors that occurs inside a film's
+      cast, the ``k + 1`` films containing S with the smallest casts are
+      kept (a per-group top-k, combined map-side); f then looks only at
+      those lists for the subsets of its own popular actors. A film outside
+      such a list is beaten by ``k`` films of the list, so the answer is
+      exact. The number of subsets is 2^m for a film with m popular actors.
+    """
     cast = film_actor.select("film_id", "actor_id").distinct()
     sizes = cast.groupBy("film_id").agg(F.count(F.lit(1)).alias("size"))
-    a = cast.select(F.col("film_id").alias("f"), "actor_id")
-    b = cast.select(F.col("film_id").alias("g"), "actor_id")
-    shared = (a.join(b, "actor_id").where(F.col("f") != F.col("g"))
-              .groupBy("f", "g").agg(F.count(F.lit(1)).alias("inter")))
-    scored = (shared.join(sizes.select(F.col("film_id").alias("f"), F.col("size").alias("sf")), "f")
-              .join(sizes.select(F.col("film_id").alias("g"), F.col("size").alias("sg")), "g")
-              .select("f", "g", (F.col("inter") / (F.col("sf") + F.col("sg") - F.col("inter"))).alias("jaccard")))
+    films_per_actor = cast.groupBy("actor_id").agg(F.count(F.lit(1)).alias("films"))
+    tagged = cast.join(films_per_actor, "actor_id").withColumn("hot", F.col("films") > hot_threshold)
+    hot_sets = (tagged.where("hot").groupBy("film_id").agg(F.array_sort(F.collect_list("actor_id")).alias("hot_set")))
+    films = sizes.join(hot_sets, "film_id", "left").select(
+        "film_id", "size", F.coalesce("hot_set", F.array().cast("array<bigint>")).alias("hot_set"))
+
+    # 1. pairs through ordinary actors, with their exact overlap
+    cold = tagged.where(~F.col("hot")).select("film_id", "actor_id")
+    shared = (cold.select(F.col("film_id").alias("f"), "actor_id")
+              .join(cold.select(F.col("film_id").alias("g"), "actor_id"), "actor_id")
+              .where(F.col("f") != F.col("g")).groupBy("f", "g").agg(F.count(F.lit(1)).alias("cold_inter")))
+    fa = films.select(F.col("film_id").alias("f"), F.col("size").alias("sf"), F.col("hot_set").alias("hf"))
+    ga = films.select(F.col("film_id").alias("g"), F.col("size").alias("sg"), F.col("hot_set").alias("hg"))
+    listed = (shared.join(fa, "f").join(ga, "g")
+              .select("f", "g", "sf", "sg",
+                      (F.col("cold_inter") + F.size(F.array_intersect("hf", "hg"))).alias("inter")))
+
+    # 2. films sharing only popular actors: per subset S, the k+1 smallest casts containing S
+    subsets = (films.where(F.size("hot_set") > 0)
+               .select("film_id", "size", "hot_set",
+                       F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(hot_set)) - 1"))).alias("mask"))
+               .select("film_id", "size", F.expr(
+                   "filter(hot_set, (x, i) -> (shiftright(mask, i) & 1) = 1)").alias("subset")))
+    best = Window.partitionBy("subset").orderBy(F.col("size").asc(), F.col("film_id").asc())
+    lists = (subsets.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= k + 1)
+             .select("subset", F.col("film_id").alias("g"), F.col("size").alias("sg")))
+    hot_candidates = (subsets.select(F.col("film_id").alias("f"), F.col("size").alias("sf"), "subset")
+                      .join(lists, "subset").where(F.col("f") != F.col("g"))
+                      .select("f", "g", "sf", "sg", F.size("subset").alias("inter")))
+
+    scored = (listed.unionByName(hot_candidates)
+              .select("f", "g", (F.col("inter") / (F.col("sf") + F.col("sg") - F.col("inter"))).alias("jaccard"))
+              .groupBy("f", "g").agg(F.max("jaccard").alias("jaccard")))
     w = Window.partitionBy("f").orderBy(F.col("jaccard").desc(), F.col("g").asc())
     top = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return top.select(F.col("f").alias("film_id"), F.col("g").alias("similar_film_id"), "jaccard", "rank")

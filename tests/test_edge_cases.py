@@ -144,3 +144,25 @@ def test_effective_response_tie_goes_to_greater_fetch_id(spark):
 
 def test_pandas_available():
     assert pd.Timestamp(T0) == T0
+
+
+def test_cast_similarity_same_for_any_popularity_threshold(spark):
+    from lakeshelf.plans.graph import cast_similarity
+
+    rng = random.Random(9)
+    # Made-up casts: actor 1 and 2 appear in most films, the rest rarely.
+    links = {(f, a) for f in range(1, 60) for a in ([1] if rng.random() < 0.7 else []) +
+             ([2] if rng.random() < 0.5 else []) + [rng.randint(3, 40) for _ in range(rng.randint(0, 4))]}
+    df = spark.createDataFrame(sorted(links), "film_id bigint, actor_id bigint")
+    casts = {}
+    for f, a in links:
+        casts.setdefault(f, set()).add(a)
+    want = []
+    for f, ca in casts.items():
+        scored = sorted(((-len(ca & cb) / len(ca | cb), g) for g, cb in casts.items() if g != f and ca & cb))
+        want += [(f, g, -j, r + 1) for r, (j, g) in enumerate(scored[:5])]
+    want = sorted((f, g, round(j, 9), r) for f, g, j, r in want)
+    for threshold in (1, 3, 10, 10_000):
+        got = sorted((r.film_id, r.similar_film_id, round(r.jaccard, 9), r.rank)
+                     for r in cast_similarity(df, hot_threshold=threshold).collect())
+        assert got == want, threshold
