@@ -52,12 +52,12 @@ def approx_rental_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def heavy_films(rental, inventory, film, support: float = 0.002) -> DataFrame:
     """Films with at least ``support`` of all counted rentals.
 
-    Per-film counts are combined map-side; the total is a scalar subquery
-    over those counts, evaluated once."""
+    Per-film counts are combined map-side; the total is one aggregate over
+    those counts."""
     per_film = (_rentals_with_film(rental, inventory, film).groupBy("film_id")
                 .agg(F.count(F.lit(1)).alias("rentals")))
-    total = per_film.agg(F.sum("rentals")).scalar()
-    return per_film.where(F.col("rentals") >= total * F.lit(support))
+    total = per_film.agg(F.sum("rentals")).first()[0] or 0
+    return per_film.where(F.col("rentals") >= F.lit(total * support))
 
 
 def approx_top_rented_films(spark: SparkSession, root: str) -> DataFrame:

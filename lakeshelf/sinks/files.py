@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV settings that round-trip text faithfully: NULL is written as \N so it
@@ -76,14 +76,15 @@ def clear_partitions(spark: SparkSession, base: str, specs: Iterable[Sequence[tu
 def write_csv_snapshot(df: DataFrame, day_path: str, max_records_per_file: int | None = 1_000_000) -> int:
     """Replace one day's CSV snapshot (header, faithful text options).
 
-    Returns the number of rows written, observed during the write itself."""
-    obs = Observation("snapshot")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    Returns the snapshot's row count. The count is a separate aggregate over
+    the source (metadata-only for Parquet, pushed down for JDBC); Spark's
+    ``Observation`` would count during the write, but once used it leaves the
+    session unable to serialize MLlib training closures."""
+    writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.csv(day_path)
-    return int(obs.get["rows"])
+    return int(df.count())
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
