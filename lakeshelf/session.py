@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for every job in the package: adaptive execution
 # re-plans joins from runtime sizes, coalesces small shuffle partitions and
-# splits skewed join partitions; dynamic overwrite keeps untouched days.
+# splits skewed join partitions; dynamic overwrite keeps untouched days; the
+# RocksDB state store keeps large streaming state (sessions, per-copy
+# latest rentals) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
