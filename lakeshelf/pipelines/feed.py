@@ -97,6 +97,9 @@ def load_to_bronze(spark: SparkSession, stock_feed: DataFrame, lake: str, start=
     ``fetch_id``. With ``rerun="replace"`` a loaded pair replaces its folder;
     with ``"append"`` its records are added to what is there."""
     _check_missing(stock_feed, start, end, on_missing)
+    from lakeshelf.sinks.paths import path_exists
+
+    existed = path_exists(spark, zone(lake, "bronze"))
     responses = effective_responses(stock_feed, start, end).cache()
     records = bronze_records(responses)
     mode = "append" if rerun == "append" else "overwrite"
@@ -105,7 +108,7 @@ def load_to_bronze(spark: SparkSession, stock_feed: DataFrame, lake: str, start=
     write_partitioned(bad_bodies(responses).select("fetch_id", "body", "ds", "source"),
                       zone(lake, "bronze", FEED + "_quarantine"), ["ds", "source"], "json", mode=mode,
                       ignoreNullFields="false")
-    if rerun != "append":
+    if rerun != "append" and existed:
         cleared = _empty_pairs(spark, responses, records)
         clear_partitions(spark, zone(lake, "bronze"), cleared, BRONZE_FILE_SCHEMA.replace(", ds date, source string", ""),
                          "json")
@@ -125,12 +128,15 @@ def load_to_silver(spark: SparkSession, lake: str, start=None, end=None, rerun:
     Each day is cast to the fixed silver schema whatever fields it carried.
     ``rerun="replace"`` replaces the loaded days; ``"append"`` adds the days'
     whole bronze content again, as the historical job did."""
+    from lakeshelf.sinks.paths import path_exists
+
+    existed = path_exists(spark, zone(lake, "silver"))
     bronze = read_bronze(spark, lake).where(in_range(F.col("ds"), start, end))
     silver = typed_records(bronze)
     mode = "append" if rerun == "append" else "overwrite"
     write_partitioned(silver.select("fetch_id", "source", "date", "product_id", "store_id", "ds"),
                       zone(lake, "silver"), ["ds"], "parquet", mode=mode)
-    if rerun != "append":
+    if rerun != "append" and existed:
         # Days of the range whose bronze became empty keep no silver rows.
         stale = (read_silver(spark, lake).where(in_range(F.col("ds"), start, end)).select("ds").distinct()
                  .join(bronze.select("ds").distinct(), "ds", "left_anti").collect())
