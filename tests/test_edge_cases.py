@@ -86,6 +86,24 @@ def test_copy_overlaps_match_brute_force(spark):
     assert got == _brute_overlaps(rows, as_of)
 
 
+def test_copy_overlaps_split_a_busy_copy(spark):
+    rng = random.Random(4)
+    rows = []
+    for rid in range(600):
+        inv = 1 if rid < 450 else rng.randint(2, 5)
+        s = T0 + dt.timedelta(minutes=15 * rng.randint(0, 300))
+        r = None if rng.random() < 0.05 else s + dt.timedelta(minutes=15 * rng.randint(0, 12))
+        rows.append((rid, inv, s, r))
+    as_of = T0 + dt.timedelta(days=5)
+    df = spark.createDataFrame(rows, "rental_id bigint, inventory_id bigint, rental_date timestamp_ntz, "
+                                     "return_date timestamp_ntz")
+    want = _brute_overlaps(rows, as_of)
+    for chunk in ("hour", "day", "week", "year"):
+        got = {r.inventory_id: (r.rentals, r.overlapping_pairs)
+               for r in copy_overlaps(df, as_of, chunk=chunk).collect()}
+        assert got == want, chunk
+
+
 def test_running_max_before(spark):
     rng = random.Random(5)
     vals = [(i, T0 + dt.timedelta(minutes=rng.randint(0, 10_000))) for i in range(1, 3001)]
