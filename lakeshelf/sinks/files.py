@@ -39,16 +39,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
                       **options) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
-    The data is first clustered by the partition columns so each partition
-    is written by few tasks (few files per day), and ``maxRecordsPerFile``
-    bounds the size of a single file on a large day."""
+    The rows are first rebalanced on the partition columns: each day is
+    written by few tasks (few files per day), while adaptive execution
+    splits a day holding a large share of the rows over several tasks and
+    merges small ones. ``maxRecordsPerFile`` bounds a single file."""
     from lakeshelf.sinks.paths import path_exists
 
     if mode == "overwrite" and not path_exists(df.sparkSession, path):
         # Nothing to replace yet: a plain write skips the per-partition
         # staging and renames of dynamic overwrite.
         mode = "append"
-    writer = (df.repartition(*[F.col(c) for c in partition_cols]).write
+    writer = (df.hint("rebalance", *partition_cols).write
               .mode(mode).partitionBy(*partition_cols).format(fmt)
               .option("partitionOverwriteMode", "dynamic"))
     if max_records_per_file:
