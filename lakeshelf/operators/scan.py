@@ -17,16 +17,23 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str = "max_before",
-                       initial=None, num_partitions: int | None = None) -> DataFrame:
+                       initial=None, num_partitions: int | None = None,
+                       persisted: list | None = None) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with a smaller
     ``order_col`` (and ``initial``, a carry from earlier data); NULL when
-    there is none. ``order_col`` values are assumed distinct."""
+    there is none. ``order_col`` values are assumed distinct.
+
+    The sorted partitions are persisted so both passes see the same
+    partitions; pass a list as ``persisted`` to receive that frame and
+    ``unpersist()`` it once the result has been used."""
     import pandas as pd
     from pyspark import TaskContext
 
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col) \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    if persisted is not None:
+        persisted.append(ranged)
     maxima = {r["pid"]: r["m"] for r in ranged.groupBy(F.spark_partition_id().alias("pid"))
               .agg(F.max(value_col).alias("m")).collect()}
     carry, running = {}, initial

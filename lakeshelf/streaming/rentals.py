@@ -49,8 +49,9 @@ def start_hourly_by_store(spark: SparkSession, rentals: DataFrame, inventory: Da
     def process(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, progress_path, PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
         carry = earlier.agg(F.max("max_rental_date")).first()[0]
+        held: list = []
         scanned = running_max_before(batch.select("rental_id", "rental_date", "inventory_id"),
-                                     "rental_id", "rental_date", "max_before", initial=carry)
+                                     "rental_id", "rental_date", "max_before", initial=carry, persisted=held)
         late = F.col("max_before").isNotNull() & (F.col("rental_date") < F.col("max_before") - F.lit(lateness))
         flagged = scanned.withColumn("late", late).persist()
         counts = (flagged.where(~F.col("late")).join(copies, "inventory_id")
@@ -61,6 +62,8 @@ def start_hourly_by_store(spark: SparkSession, rentals: DataFrame, inventory: Da
                             F.count_if("late").alias("dropped"))
         write_batch(stats, progress_path, batch_id)
         flagged.unpersist()
+        for frame in held:
+            frame.unpersist()
 
     writer = rentals.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
