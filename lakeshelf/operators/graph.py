@@ -28,15 +28,21 @@ def bipartite_components(links: DataFrame, node: str, hub: str, max_iter: int =
     """``(node, component)``: the smallest node id of each connected component.
 
     Min-label propagation through the hubs: a hub takes the least label of
-    its nodes, a node the least label of its hubs, until nothing changes."""
+    its nodes, a node the least label of its hubs. Each round then jumps
+    once along the labels (a node takes its label's label), which shortens
+    long chains geometrically instead of one hop per round. Labels are
+    always node ids of the same component, so the fixed point is the
+    component's smallest id."""
     checkpoint_root(_spark(links))
     edges = links.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_iter):
         hub_label = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
         reached = edges.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("nl"))
-        new = (labels.join(reached, "n", "left")
-               .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"))).checkpoint()
+        step = labels.join(reached, "n", "left").select(
+            "n", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        jumped = step.join(step.select(F.col("n").alias("label"), F.col("label").alias("next")), "label", "left")
+        new = jumped.select("n", F.least("label", F.coalesce("next", "label")).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():

@@ -184,3 +184,17 @@ def test_cast_similarity_same_for_any_popularity_threshold(spark):
         got = sorted((r.film_id, r.similar_film_id, round(r.jaccard, 9), r.rank)
                      for r in cast_similarity(df, hot_threshold=threshold).collect())
         assert got == want, threshold
+
+
+def test_components_on_a_long_chain(spark):
+    from lakeshelf.operators.graph import bipartite_components
+
+    # Made-up chain: node i and i+1 share hub i, numbered so labels travel far.
+    order = list(range(200, 0, -1))
+    links = [(order[i], i) for i in range(len(order))] + [(order[i + 1], i) for i in range(len(order) - 1)]
+    links += [(1000, 5000), (1001, 5000), (1002, 5001)]
+    df = spark.createDataFrame(links, "n bigint, h bigint")
+    got = {r.n: r.component for r in bipartite_components(df, "n", "h").collect()}
+    want = {i: 1 for i in range(1, 201)}
+    want.update({1000: 1000, 1001: 1000, 1002: 1002})
+    assert got == want
