@@ -18,14 +18,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.sinks.files import clear_partitions, write_partitioned
-from lakeshelf.sources.feed import (BRONZE_SCHEMA, FEED_RECORDS_SQL_CTE, SILVER_SCHEMA, bad_bodies, bronze_records, effective_responses,
-                                    in_range, record_problems, typed_records, with_parsed_body)
+from lakeshelf.sinks.paths import path_exists
+from lakeshelf.sources.feed import (BRONZE_SCHEMA, FEED_RECORDS_SQL_CTE, SILVER_SCHEMA, bad_bodies, bronze_records,
+                                    effective_responses, in_range, record_problems, typed_records,
+                                    with_parsed_body)
 from lakeshelf.sources.tables import Tables
-from lakeshelf.session import new_run_folder
+from lakeshelf.session import checkpoint_root, new_run_folder
 
 FEED = "out_of_stock"
 RAW_SCHEMA = "fetch_id bigint, body string, source string, ds date"
@@ -97,8 +99,6 @@ def load_to_bronze(spark: SparkSession, stock_feed: DataFrame, lake: str, start=
     ``fetch_id``. With ``rerun="replace"`` a loaded pair replaces its folder;
     with ``"append"`` its records are added to what is there."""
     _check_missing(stock_feed, start, end, on_missing)
-    from lakeshelf.sinks.paths import path_exists
-
     existed = path_exists(spark, zone(lake, "bronze"))
     responses = effective_responses(stock_feed, start, end).cache()
     records = bronze_records(responses)
@@ -128,8 +128,6 @@ def load_to_silver(spark: SparkSession, lake: str, start=None, end=None, rerun:
     Each day is cast to the fixed silver schema whatever fields it carried.
     ``rerun="replace"`` replaces the loaded days; ``"append"`` adds the days'
     whole bronze content again, as the historical job did."""
-    from lakeshelf.sinks.paths import path_exists
-
     existed = path_exists(spark, zone(lake, "silver"))
     bronze = read_bronze(spark, lake).where(in_range(F.col("ds"), start, end))
     silver = typed_records(bronze)
@@ -145,8 +143,6 @@ def load_to_silver(spark: SparkSession, lake: str, start=None, end=None, rerun:
 
 
 def read_silver(spark: SparkSession, lake: str) -> DataFrame:
-    from lakeshelf.sinks.paths import path_exists
-
     if not path_exists(spark, zone(lake, "silver")):
         return spark.createDataFrame([], SILVER_SCHEMA)
     return spark.read.parquet(zone(lake, "silver")).select(
@@ -161,8 +157,6 @@ def write_quarantine(spark: SparkSession, stock_feed: DataFrame, lake: str, star
 
 
 def read_quarantine(spark: SparkSession, lake: str) -> DataFrame:
-    from lakeshelf.sinks.paths import path_exists
-
     path = zone(lake, "silver", FEED + "_quarantine")
     if not path_exists(spark, path):
         return spark.createDataFrame([], QUARANTINE_SCHEMA).select("fetch_id", "source", "ds", "position", "reason")
@@ -179,10 +173,6 @@ def replay_append_reruns(spark: SparkSession, stock_feed: DataFrame, lake: str,
     run i appends ri's records to the pair's bronze and then appends the
     pair's whole bronze to silver. Runs of the same index across all pairs
     are replayed together, one distributed pass per index."""
-    from pyspark.sql import Window
-
-    from lakeshelf.session import checkpoint_root
-
     checkpoint_root(spark)
     ok = (stock_feed.where(F.col("status") == 200).withColumn("ds", F.to_date("ds"))
           .where(in_range(F.col("ds"), start, end)))
