@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshelf.operators.graph import bipartite_components, bipartite_hops, pagerank, shared_hub_pairs
+from lakeshelf.operators.graph import bipartite_components, bipartite_hops, hub_pagerank
 from lakeshelf.sources.tables import Tables
 
 
@@ -30,10 +30,10 @@ def actor_costar_distance(spark: SparkSession, root: str, source: int = 1) -> Da
     return costar_distance(Tables(spark, root).film_actor, source)
 
 
-def costar_pagerank(film_actor: DataFrame, damping: float = 0.85) -> DataFrame:
-    nodes = film_actor.select(F.col("actor_id").alias("id"))
-    pairs = shared_hub_pairs(film_actor, "actor_id", "film_id")
-    return pagerank(nodes, pairs, damping).select(F.col("id").alias("actor_id"), "rank")
+def costar_pagerank(film_actor: DataFrame, damping: float = 0.85, big_cast: int = 1000) -> DataFrame:
+    """PageRank on the co-star graph; co-star pairs are listed only for films
+    with at most ``big_cast`` actors (see ``hub_pagerank``)."""
+    return hub_pagerank(film_actor, "actor_id", "film_id", damping, big_hub=big_cast)
 
 
 def actor_costar_pagerank(spark: SparkSession, root: str) -> DataFrame:

@@ -198,3 +198,34 @@ def test_components_on_a_long_chain(spark):
     want = {i: 1 for i in range(1, 201)}
     want.update({1000: 1000, 1001: 1000, 1002: 1002})
     assert got == want
+
+
+def test_hub_pagerank_same_for_any_big_hub_size(spark):
+    import numpy as np
+
+    from lakeshelf.operators.graph import hub_pagerank
+
+    rng = random.Random(2)
+    # Made-up hubs: mostly small, a few with 25 members, one lone node.
+    links = {(rng.randint(1, 60), h) for h in range(40) for _ in range(rng.choice([1, 2, 3, 4, 25]))}
+    links.add((99, 1000))
+    df = spark.createDataFrame(sorted(links), "n bigint, h bigint")
+    hubs = {}
+    for n, h in links:
+        hubs.setdefault(h, set()).add(n)
+    ids = sorted({n for n, _ in links})
+    idx = {a: i for i, a in enumerate(ids)}
+    nb = {a: set() for a in ids}
+    for members in hubs.values():
+        for a in members:
+            nb[a] |= members - {a}
+    m = np.zeros((len(ids), len(ids)))
+    for a in ids:
+        for b in nb[a]:
+            m[idx[b], idx[a]] = 1 / len(nb[a])
+        if not nb[a]:
+            m[:, idx[a]] = 1 / len(ids)
+    want = np.linalg.solve(np.eye(len(ids)) - 0.85 * m, np.full(len(ids), 0.15 / len(ids)))
+    for big in (1, 10, 1000):
+        got = {r.n: r.rank for r in hub_pagerank(df, "n", "h", big_hub=big).collect()}
+        assert max(abs(got[a] - want[idx[a]]) / want[idx[a]] for a in ids) < 1e-6, big
