@@ -2,7 +2,8 @@
 of every distinct value.
 
 * distinct renters use HyperLogLog++ (``approx_count_distinct``), whose
-  buffers merge map-side;
+  buffers merge map-side; a relative standard deviation of 2% keeps the
+  per-group buffer near 3 KB while 95% of estimates stay within 5%;
 * hour quantiles use Spark's Greenwald-Khanna summaries
   (``percentile_approx``), rank error at most ``1/accuracy``;
 * heavy films are found from per-film counts combined map-side -- the counts
@@ -23,7 +24,7 @@ def _rentals_with_film(rental: DataFrame, inventory: DataFrame, film: DataFrame,
     return rental.select("inventory_id", *cols).join(copies_with_film(inventory, film), "inventory_id")
 
 
-def film_month_renters(rental, inventory, film, rsd: float = 0.01) -> DataFrame:
+def film_month_renters(rental, inventory, film, rsd: float = 0.02) -> DataFrame:
     r = _rentals_with_film(rental, inventory, film, ["customer_id", "rental_date"])
     return (r.groupBy("film_id", month_key("rental_date").alias("month"))
             .agg(F.approx_count_distinct("customer_id", rsd).alias("renters")))
