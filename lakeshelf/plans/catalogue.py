@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.names import display_name
 from lakeshelf.operators.joins import film_categories
-from lakeshelf.operators.ranking import dense_rank_values, sort_key, top_dense_ranks
+from lakeshelf.operators.ranking import dense_rank_values, top_dense_ranks
 from lakeshelf.sources.tables import Tables
 
 

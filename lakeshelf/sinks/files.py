@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshelf.sinks.paths import path_exists
 # CSV settings that round-trip text faithfully: NULL is written as \N so it

@@ -5,7 +5,6 @@ import datetime as dt
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from lakeshelf.functions.names import display_name, normalised_email
 from lakeshelf.operators.ranking import dense_rank_values, group_top_dense_ranks, top_dense_ranks
