@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshelf.sinks.paths import path_exists
+
 # CSV settings that round-trip text faithfully: NULL is written as \N so it
 # differs from the empty string, quotes are escaped by doubling, padding is
 # kept, and multi-line values are read back whole.
