@@ -93,12 +93,13 @@ def start_visit_sessions(rentals: DataFrame, out: str, checkpoint: str, gap: dt.
     """Group each renter's rentals into visits: a new visit starts when the
     time since the previous rental exceeds ``gap`` (exactly ``gap`` stays).
 
-    Spark's session windows merge events closer than the window length, so
-    the window is ``gap`` plus one microsecond. No watermark is set: a late
+    Spark merges a session with the next event when that event is at or
+    before the session's end (last event plus the window length), so the
+    window length is exactly ``gap``. No watermark is set: a late
     row still joins or splits its renter's visits, and the merged sessions
     live in the state store. The full result is rewritten each batch
     (complete mode), so the table always equals the sessions so far."""
-    window = f"{int(gap.total_seconds() * 1_000_000) + 1} microseconds"
+    window = f"{int(gap.total_seconds() * 1_000_000)} microseconds"
     sessions = (rentals.groupBy("customer_id", F.session_window("rental_date", window).alias("w"))
                 .agg(F.count(F.lit(1)).alias("rentals"), F.max("rental_date").alias("visit_end"))
                 .select("customer_id", F.col("w.start").cast("timestamp_ntz").alias("visit_start"),
