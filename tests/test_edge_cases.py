@@ -228,3 +228,21 @@ def test_hub_pagerank_same_for_any_big_hub_size(spark):
     for big in (1, 10, 1000):
         got = {r.n: r.rank for r in hub_pagerank(df, "n", "h", big_hub=big).collect()}
         assert max(abs(got[a] - want[idx[a]]) / want[idx[a]] for a in ids) < 1e-6, big
+
+
+def test_overdue_boundaries(spark):
+    from lakeshelf.plans.rentals import overdue
+
+    t = dt.datetime(2021, 7, 1, 12, 0)
+    due = t + dt.timedelta(days=3)
+    # Made-up rentals of one three-day film: on time, one microsecond late, two days late, still out.
+    rental = spark.createDataFrame(
+        [(1, t, 10, 1, due), (2, t, 10, 1, due + dt.timedelta(microseconds=1)),
+         (3, t, 10, 1, due + dt.timedelta(days=2, hours=1)), (4, t, 10, 1, None)],
+        "rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
+        "return_date timestamp_ntz")
+    inventory = spark.createDataFrame([(10, 100)], "inventory_id bigint, film_id bigint")
+    film = spark.createDataFrame([(100, 3)], "film_id bigint, rental_duration int")
+    as_of = dt.datetime(2021, 7, 10, 12, 0)
+    got = {r.rental_id: r.days_late for r in overdue(rental, inventory, film, as_of).collect()}
+    assert got == {2: 0, 3: 2, 4: 6}
