@@ -246,3 +246,27 @@ def test_overdue_boundaries(spark):
     as_of = dt.datetime(2021, 7, 10, 12, 0)
     got = {r.rental_id: r.days_late for r in overdue(rental, inventory, film, as_of).collect()}
     assert got == {2: 0, 3: 2, 4: 6}
+
+
+def test_streaks_and_lost_demand_on_invented_feed(spark):
+    from lakeshelf.plans.feed import lost_demand, streaks
+
+    def body(day, *ids):
+        return "[" + ",".join(f'{{"date":"{day}","product_id":{i}}}' for i in ids) + "]"
+
+    # Made-up reports: product 1 out on 1-3 and 5 June (4 June has no fetch), two sources on 2 June.
+    rows = [(1, "a", "2021-06-01", T0, 200, body("2021-06-01", 1)),
+            (2, "a", "2021-06-02", T0, 200, body("2021-06-02", 1, 2)),
+            (3, "b", "2021-06-02", T0, 200, body("2021-06-02", 1)),
+            (4, "a", "2021-06-03", T0, 200, body("2021-06-03", 1)),
+            (5, "a", "2021-06-05", T0, 200, body("2021-06-05", 1))]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    got = sorted((r.product_id, r.start_ds.isoformat(), r.end_ds.isoformat(), r.days) for r in streaks(feed).collect())
+    assert got == [(1, "2021-06-01", "2021-06-03", 3), (1, "2021-06-05", "2021-06-05", 1),
+                   (2, "2021-06-02", "2021-06-02", 1)]
+    orders = spark.createDataFrame([(1, dt.date(2021, 6, 2), 4), (1, dt.date(2021, 6, 2), 4),
+                                    (1, dt.date(2021, 6, 4), 9), (3, dt.date(2021, 6, 2), 1)],
+                                   "product_id bigint, order_date date, quantity int")
+    got = sorted((r.product_id, r.order_date.isoformat(), r.lines, r.quantity)
+                 for r in lost_demand(feed, orders).collect())
+    assert got == [(1, "2021-06-02", 2, 8)]
