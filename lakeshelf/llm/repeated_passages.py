@@ -8,13 +8,14 @@ later offset, each level reusing the one before. Identifiers depend on the bytes
 alone, so tasks agree on them without sharing an array.
 
 Sorting every suffix would move many times the input. So the positions of a text
-are joined into runs: neighbours whose strings share the same smallest 16-byte
-identifier. Equal strings always share it, and a repeated passage is made of equal
-runs, save at its two ends. The work takes three steps:
-
-1. all runs are sorted by 16-byte bucket, then by the identifier of the whole run. A
-   run that an earlier document has is removed whole. Where a bucket holds
-   different runs, the first of each kind is looked at more closely;
+are joined into runs: neighbours whose strings have their smallest 16-byte identifier,
+the run's anchor, in the same place. Equal strings have equal anchors, and a repeated
+passage is made of equal runs, save at its two ends. The work takes three steps:
+
+1. all runs go to buckets by their anchor and are sorted by the identifier of the whole
+   run. A run that an earlier document has is removed whole. Different runs may still
+   share a string; it reaches from the anchor at least half the remaining length to one
+   side, so runs that agree so far on either side are looked at more closely;
 2. the strings in those runs are sorted one by one, which finds where passages end;
 3. each document loses the bytes found.
 """
@@ -50,12 +51,15 @@ def join_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class Runs(NamedTuple):
-    """Runs of string starts: first and last start, text, 16-byte bucket and identifier."""
+    """Runs of string starts: first and last start, text, anchor's identifier, those of the
+    bytes up to and from the anchor, and that of the whole run."""
 
     first: np.ndarray
     last: np.ndarray
     row: np.ndarray
-    bucket: np.ndarray
+    anchor: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
     content: np.ndarray
 
 
@@ -75,7 +79,7 @@ class Strings:
         return join_ids(*of_32)
 
     def runs(self) -> Runs:
-        """All runs, each shorter than ``length`` starts."""
+        """All runs."""
         least, width, window = self.of_16, 1, self.length - 15
         while 2 * width <= window:
             least = np.minimum(least[:-width], least[width:])
@@ -89,18 +93,31 @@ class Strings:
         begins[np.minimum(self.offsets[:-1], len(least))] = True
         begins[np.minimum(ends, len(least))] = True
         first = np.flatnonzero(begins)
-        first, size = first[:-1], np.diff(first)
-        if (size >= self.length).any():  # the same few bytes over and over
-            pieces = -(-size // (self.length - 1))
-            part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            stop = np.repeat(first + size, pieces)
-            first = np.repeat(first, pieces) + part * (self.length - 1)
-            size = np.minimum(stop - first, self.length - 1)
-        row = np.searchsorted(self.offsets, first, "right") - 1
-        inside = first < ends[row]
-        first, last, row = first[inside], (first + size - 1)[inside], row[inside]
+        first, last = first[:-1], first[1:] - 1
+        inside = first < ends[np.searchsorted(self.offsets, first, "right") - 1]
+        first, last = first[inside], last[inside]
+        place = self._anchors(first, least)
+        # Where an identifier repeats within a string, the anchor moves: each start is a run.
+        moves = place < last
+        if moves.any():
+            size = (last - first + 1)[moves]
+            single = np.repeat(first[moves], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            first, last = np.append(first[~moves], single), np.append(last[~moves], single)
+            place = np.append(place[~moves], self._anchors(single, least))
+        side = (self.length - 15) // 2
+        after = np.minimum(place + side, len(self.of_16) - 1)
         content = join_ids(join_ids(self.ids(first), self.ids(last)), (last - first).astype(np.uint64))
-        return Runs(first, last, row, least[first], content)
+        return Runs(first, last, np.searchsorted(self.offsets, first, "right") - 1, least[first],
+                    join_ids(self.of_16[np.maximum(place - side, 0)], self.of_16[place]),
+                    join_ids(self.of_16[place], self.of_16[after]), content)
+
+    def _anchors(self, starts: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """Where the smallest identifier of the string at each start first occurs."""
+        place, wanted, open_ = starts.copy(), least[starts], np.arange(len(starts))
+        while len(open_):
+            open_ = open_[self.of_16[place[open_]] != wanted[open_]]
+            place[open_] += 1
+        return place
 
 
 def _strings(texts: pa.Array, length: int) -> tuple[np.ndarray, Strings | None]:
@@ -150,7 +167,8 @@ def _earlier(keys: list[np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return order, np.repeat(ids[order][first], np.diff(first, append=len(order)))
 
 
-PACKED = "part int, bucket binary, content binary, id binary, known_content binary, known_id binary"
+RUN_COLUMNS = ("before", "after", "content", "id", "known_content", "known_id")
+PACKED = "part int, " + ", ".join(f"{c} binary" for c in RUN_COLUMNS)
 FOUND = "part int, kind binary, value binary, id binary"
 
 
@@ -160,24 +178,27 @@ def _collect_runs(parts: int, length: int, id_column: str, text_column: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[np.empty(0, np.uint64)] * 2 + [np.empty(0, np.int64)]]
+            found = [[np.empty(0, np.uint64)] * 4 + [np.empty(0, np.int64)]]
             for small in small_batches([batch], text_column, BATCH_BYTES):
                 _, strings = _strings(small[text_column], length)
                 if strings:
                     runs = strings.runs()
-                    found.append([runs.bucket, runs.content, _ids(small[id_column])[runs.row]])
-            bucket, content, ids = map(np.concatenate, zip(*found))
-            order, smallest = _earlier([bucket, content], ids)
-            later = np.zeros(len(ids), bool)
-            later[order] = ids[order] > smallest
-            part = (bucket >> np.uint64(32)).astype(np.int64) % parts
-            first = _packed(part[~later], parts, {"bucket": bucket[~later].astype(np.uint32), "content": content[~later], "id": ids[~later]})
-            known = _packed(part[later], parts, {"known_content": content[later], "known_id": ids[later]})
-            for packed in (first, known):
+                    found.append([runs.anchor, runs.before, runs.after, runs.content, _ids(small[id_column])[runs.row]])
+            anchor, before, after, content, ids = map(np.concatenate, zip(*found))
+            order, smallest = _earlier([content], ids)
+            new = np.ones(len(order), bool)  # a run may occur many times in one text
+            new[1:] = (content[order][1:] != content[order][:-1]) | (ids[order][1:] != ids[order][:-1])
+            later = ids[order] > smallest
+            # In the order of the batch, ids pack well.
+            first, known = np.sort(order[new & ~later]), np.sort(order[new & later])
+            part = (anchor >> np.uint64(32)).astype(np.int64) % parts
+            for packed in (
+                    _packed(part[first], parts, {"before": before[first].astype(np.uint32), "after": after[first].astype(np.uint32),
+                                                 "content": content[first], "id": ids[first]}),
+                    _packed(part[known], parts, {"known_content": content[known], "known_id": ids[known]})):
                 yield pa.RecordBatch.from_arrays(
-                    [packed[c] if c in packed.schema.names else pa.nulls(packed.num_rows, pa.binary())
-                     for c in ("part", "bucket", "content", "id", "known_content", "known_id")],
-                    ["part", "bucket", "content", "id", "known_content", "known_id"])
+                    [packed["part"], *(packed[c] if c in packed.schema.names else pa.nulls(packed.num_rows, pa.binary())
+                                       for c in RUN_COLUMNS)], ["part", *RUN_COLUMNS])
 
     return run
 
@@ -194,19 +215,20 @@ def _compare_runs(groups: int):
         for batch in batches:
             if len(ids := _unpacked([batch], "known_id", np.int64)):
                 yield _found(WHOLE_RUN, _unpacked([batch], "known_content", np.uint64), ids, groups)
-            tables.append(batch.select(["bucket", "content", "id"]))
-        bucket, content, ids = (_unpacked(tables, c, k) for c, k in (("bucket", np.uint32), ("content", np.uint64), ("id", np.int64)))
-        if not len(ids):
-            return
-        order, smallest = _earlier([bucket, content], ids)
-        bucket, content, ids = bucket[order], content[order], ids[order]
-        later = ids > smallest
-        yield _found(WHOLE_RUN, content[later], ids[later], groups)
-        starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-        sizes = np.diff(starts, append=len(bucket))
-        last = starts + sizes - 1
-        mixed = np.repeat(content[starts] != content[last], sizes) & ~later
-        yield _found(MIXED_RUN, content[mixed], ids[mixed], groups)
+            tables.append(batch.select(["before", "after", "content", "id"]))
+        before, after, content, ids = (_unpacked(tables, c, k) for c, k in (
+            ("before", np.uint32), ("after", np.uint32), ("content", np.uint64), ("id", np.int64)))
+        order, smallest = _earlier([content, before], ids)
+        later = ids[order] > smallest
+        yield _found(WHOLE_RUN, content[order][later], ids[order][later], groups)
+        new = np.ones(len(order), bool)  # the first of each kind of run
+        new[1:] = (content[order][1:] != content[order][:-1]) | (before[order][1:] != before[order][:-1])
+        first = order[new]
+        mixed = np.zeros(len(first), bool)
+        for side in (before[first], after[first]):
+            _, number, count = np.unique(side, return_inverse=True, return_counts=True)
+            mixed |= count[number] > 1
+        yield _found(MIXED_RUN, content[first][mixed], ids[first][mixed], groups)
 
     return run
 
