@@ -8,7 +8,7 @@ later offset, each level reusing the one before. Identifiers depend on the bytes
 alone, so tasks agree on them without sharing an array.
 
 Sorting every suffix would move many times the input. So the positions of a text
-are joined into runs: neighbours whose strings have their smallest 16-byte identifier,
+are joined into runs: neighbours whose strings have their smallest 8-byte identifier,
 the run's anchor, in the same place. Equal strings have equal anchors, and a repeated
 passage is made of equal runs, save at its two ends. The work takes three steps:
 
@@ -36,6 +36,8 @@ from lakeshelf.llm.batches import small_batches, utf8_buffer
 from lakeshelf.session import checkpoint_root
 
 BATCH_BYTES = 1 << 20
+# Text whose runs a task sorts at a time.
+SORTED_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 WHOLE_RUN, MIXED_RUN, STRING = 0, 1, 2
 
@@ -71,16 +73,24 @@ class Strings:
         level = data.astype(np.uint64)
         for width in (1, 2, 4):  # the identifier of up to 8 bytes is the bytes
             level = level[:-width] | level[width:] << np.uint64(8 * width)
-        self.of_16 = join_ids(level[:-8], level[8:])
+        self.of_8 = level
+
+    def _ids(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The identifiers of the strings of ``length`` bytes at ``starts``, from those of
+        both halves; the halves of a length that is no power of two overlap."""
+        if length == 8:
+            return self.of_8[starts]
+        half = max(8, 1 << (length - 1).bit_length() - 1)
+        return join_ids(self._ids(starts, half), self._ids(starts + length - half, half))
 
     def ids(self, starts: np.ndarray) -> np.ndarray:
         """The identifiers of the strings at ``starts``."""
-        of_32 = [join_ids(self.of_16[at], self.of_16[at + 16]) for at in (starts, starts + self.length - 32)]
-        return join_ids(*of_32)
+        return self._ids(starts, self.length)
 
     def runs(self) -> Runs:
         """All runs."""
-        least, width, window = self.of_16, 1, self.length - 15
+        anchors = join_ids(self.of_8, np.uint64(0))
+        least, width, window = anchors, 1, self.length - 7
         while 2 * width <= window:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
@@ -96,28 +106,28 @@ class Strings:
         first, last = first[:-1], first[1:] - 1
         inside = first < ends[np.searchsorted(self.offsets, first, "right") - 1]
         first, last = first[inside], last[inside]
-        place = self._anchors(first, least)
+        place = _first_places(anchors, first, least)
         # Where an identifier repeats within a string, the anchor moves: each start is a run.
         moves = place < last
         if moves.any():
             size = (last - first + 1)[moves]
             single = np.repeat(first[moves], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             first, last = np.append(first[~moves], single), np.append(last[~moves], single)
-            place = np.append(place[~moves], self._anchors(single, least))
-        side = (self.length - 15) // 2
-        after = np.minimum(place + side, len(self.of_16) - 1)
+            place = np.append(place[~moves], _first_places(anchors, single, least))
+        side = 8 + (self.length - 7) // 2
+        latest = len(self.of_8) + 7 - side
         content = join_ids(join_ids(self.ids(first), self.ids(last)), (last - first).astype(np.uint64))
         return Runs(first, last, np.searchsorted(self.offsets, first, "right") - 1, least[first],
-                    join_ids(self.of_16[np.maximum(place - side, 0)], self.of_16[place]),
-                    join_ids(self.of_16[place], self.of_16[after]), content)
+                    self._ids(np.maximum(place + 8 - side, 0), side), self._ids(np.minimum(place, latest), side), content)
+
 
-    def _anchors(self, starts: np.ndarray, least: np.ndarray) -> np.ndarray:
-        """Where the smallest identifier of the string at each start first occurs."""
-        place, wanted, open_ = starts.copy(), least[starts], np.arange(len(starts))
-        while len(open_):
-            open_ = open_[self.of_16[place[open_]] != wanted[open_]]
-            place[open_] += 1
-        return place
+def _first_places(anchors: np.ndarray, starts: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Where the smallest identifier of the string at each start first occurs."""
+    place, wanted, left = starts.copy(), least[starts], np.arange(len(starts))
+    while len(left):
+        left = left[anchors[place[left]] != wanted[left]]
+        place[left] += 1
+    return place
 
 
 def _strings(texts: pa.Array, length: int) -> tuple[np.ndarray, Strings | None]:
@@ -169,7 +179,7 @@ def _earlier(keys: list[np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, np.nd
 
 RUN_COLUMNS = ("before", "after", "content", "id", "known_content", "known_id")
 PACKED = "part int, " + ", ".join(f"{c} binary" for c in RUN_COLUMNS)
-FOUND = "part int, kind binary, value binary, id binary"
+FOUND = "part int, kind int, value binary, id binary"
 
 
 def _collect_runs(parts: int, length: int, id_column: str, text_column: str):
@@ -177,7 +187,7 @@ def _collect_runs(parts: int, length: int, id_column: str, text_column: str):
     to be compared with other batches; the later ones are known to be repeated."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_column, SORTED_BYTES):
             found = [[np.empty(0, np.uint64)] * 4 + [np.empty(0, np.int64)]]
             for small in small_batches([batch], text_column, BATCH_BYTES):
                 _, strings = _strings(small[text_column], length)
@@ -204,23 +214,22 @@ def _collect_runs(parts: int, length: int, id_column: str, text_column: str):
 
 
 def _found(kind: int, value: np.ndarray, ids: np.ndarray, groups: int) -> pa.RecordBatch:
-    return _packed(_spread(ids, groups), groups, {"kind": np.full(len(ids), kind, np.uint8), "value": value, "id": ids})
+    packed = _packed(_spread(ids, groups), groups, {"value": value, "id": ids})
+    kinds = pa.array(np.full(packed.num_rows, kind, np.int32))
+    return pa.RecordBatch.from_arrays([packed["part"], kinds, packed["value"], packed["id"]], ["part", "kind", "value", "id"])
 
 
 def _compare_runs(groups: int):
     """Step 1, by bucket: the runs that repeat, and those that may in part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = []
-        for batch in batches:
-            if len(ids := _unpacked([batch], "known_id", np.int64)):
-                yield _found(WHOLE_RUN, _unpacked([batch], "known_content", np.uint64), ids, groups)
-            tables.append(batch.select(["before", "after", "content", "id"]))
-        before, after, content, ids = (_unpacked(tables, c, k) for c, k in (
-            ("before", np.uint32), ("after", np.uint32), ("content", np.uint64), ("id", np.int64)))
+        tables = list(batches)
+        before, after, content, ids, known_content, known_ids = (
+            _unpacked(tables, c, k) for c, k in zip(RUN_COLUMNS, (np.uint32, np.uint32, np.uint64, np.int64, np.uint64, np.int64)))
+        del tables
         order, smallest = _earlier([content, before], ids)
         later = ids[order] > smallest
-        yield _found(WHOLE_RUN, content[order][later], ids[order][later], groups)
+        yield _found(WHOLE_RUN, np.append(content[order][later], known_content), np.append(ids[order][later], known_ids), groups)
         new = np.ones(len(order), bool)  # the first of each kind of run
         new[1:] = (content[order][1:] != content[order][:-1]) | (before[order][1:] != before[order][:-1])
         first = order[new]
@@ -235,8 +244,8 @@ def _compare_runs(groups: int):
 
 def _marked(table: pa.Table, kind: int) -> np.ndarray:
     """Sorted identifiers of what was found of a kind, each joined with its document's id."""
-    kinds = _unpacked([table], "kind", np.uint8) == kind
-    value, ids = _unpacked([table], "value", np.uint64)[kinds], _unpacked([table], "id", np.int64)[kinds]
+    table = table.filter(pc.equal(table["kind"], kind))
+    value, ids = _unpacked([table], "value", np.uint64), _unpacked([table], "id", np.int64)
     return np.unique(join_ids(value, ids.view(np.uint64)))
 
 
@@ -337,13 +346,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
 
     Buckets are spread over as many tasks as ``spark.sql.shuffle.partitions`` says."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = 4 * parts
+    groups = 2 * parts
     checkpoint_root(docs.sparkSession)
     texts = docs.select(id_column, text_column)
     grouped = texts.withColumn("part", _group_of(id_column, groups)).groupBy("part")
     found = (texts.mapInArrow(_collect_runs(parts, length, id_column, text_column), PACKED)
              .repartitionById(parts, "part").mapInArrow(_compare_runs(groups), FOUND)).checkpoint()
-    strings = (grouped.cogroup(found.groupBy("part"))
+    strings = (grouped.cogroup(found.where(F.col("kind") == MIXED_RUN).groupBy("part"))
                .applyInArrow(_list_strings(parts, length, id_column, text_column), "part int, value binary, id binary")
                .repartitionById(parts, "part").mapInArrow(_compare_strings(groups), FOUND))
     names = [id_column, "n_bytes", "n_removed", "n_spans", "kept"]
