@@ -16,7 +16,7 @@ passage is made of equal runs, save at its two ends. The work takes three steps:
    run. A run that an earlier document has is removed whole. Different runs may still
    share a string; it reaches from the anchor at least half the remaining length to one
    side, so runs that agree so far on either side are looked at more closely;
-2. the strings in those runs are sorted one by one, which finds where passages end;
+2. the strings on that side of those runs are sorted one by one, which finds where passages end;
 3. each document loses the bytes found.
 """
 
@@ -53,11 +53,13 @@ def join_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class Runs(NamedTuple):
-    """Runs of string starts: first and last start, text, anchor's identifier, those of the
-    bytes up to and from the anchor, and that of the whole run."""
+    """Runs of string starts: first and last start, the start whose string reaches equally far
+    to both sides of the anchor, text, anchor's identifier, those of the bytes up to and
+    from the anchor, and that of the whole run."""
 
     first: np.ndarray
     last: np.ndarray
+    middle: np.ndarray
     row: np.ndarray
     anchor: np.ndarray
     before: np.ndarray
@@ -117,7 +119,7 @@ class Strings:
         side = 8 + (self.length - 7) // 2
         latest = len(self.of_8) + 7 - side
         content = join_ids(join_ids(self.ids(first), self.ids(last)), (last - first).astype(np.uint64))
-        return Runs(first, last, np.searchsorted(self.offsets, first, "right") - 1, least[first],
+        return Runs(first, last, place + 8 - side, np.searchsorted(self.offsets, first, "right") - 1, least[first],
                     self._ids(np.maximum(place + 8 - side, 0), side), self._ids(np.minimum(place, latest), side), content)
 
 
@@ -233,11 +235,12 @@ def _compare_runs(groups: int):
         new = np.ones(len(order), bool)  # the first of each kind of run
         new[1:] = (content[order][1:] != content[order][:-1]) | (before[order][1:] != before[order][:-1])
         first = order[new]
-        mixed = np.zeros(len(first), bool)
+        shared = []
         for side in (before[first], after[first]):
             _, number, count = np.unique(side, return_inverse=True, return_counts=True)
-            mixed |= count[number] > 1
-        yield _found(MIXED_RUN, content[first][mixed], ids[first][mixed], groups)
+            shared.append(first[count[number] > 1])
+        # An inverted identifier stands for the side after the anchor.
+        yield _found(MIXED_RUN, np.append(content[shared[0]], ~content[shared[1]]), ids[np.concatenate(shared)], groups)
 
     return run
 
@@ -265,6 +268,15 @@ def _starts_in(runs: Runs, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs.first[run] + np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size), run
 
 
+def _doubtful(runs: Runs, ids: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The string starts in mixed runs, on the sides that other runs share, and the run of each."""
+    sides = [_among(content, ids[runs.row], mixed) for content in (runs.content, ~runs.content)]
+    starts, run = _starts_in(runs, sides[0] | sides[1])
+    middle = runs.middle[run]
+    wanted = sides[0][run] & (starts <= middle) | sides[1][run] & (starts >= middle)
+    return starts[wanted], run[wanted]
+
+
 def _list_strings(parts: int, length: int, id_column: str, text_column: str):
     """Step 2, by group of documents: the strings in runs that may repeat in part."""
 
@@ -275,7 +287,7 @@ def _list_strings(parts: int, length: int, id_column: str, text_column: str):
             _, strings = _strings(batch[text_column], length)
             if strings:
                 runs, ids = strings.runs(), _ids(batch[id_column])
-                starts, run_of = _starts_in(runs, _among(runs.content, ids[runs.row], mixed))
+                starts, run_of = _doubtful(runs, ids, mixed)
                 rows.append([strings.ids(starts), ids[runs.row[run_of]]])
         value, ids = map(np.concatenate, zip(*rows))
         part = (value >> np.uint64(20)).astype(np.int64) % parts
@@ -311,9 +323,8 @@ def _remove(length: int, id_column: str, text_column: str, names: list[str]):
             if strings and len(whole) + len(single):
                 runs, ids = strings.runs(), _ids(batch[id_column])
                 of_run = ids[runs.row]
-                repeated = _among(runs.content, of_run, whole)
-                starts[_starts_in(runs, repeated)[0]] = 1
-                at, run_of = _starts_in(runs, ~repeated & _among(runs.content, of_run, mixed))
+                starts[_starts_in(runs, _among(runs.content, of_run, whole))[0]] = 1
+                at, run_of = _doubtful(runs, ids, mixed)
                 starts[at[_among(strings.ids(at), of_run[run_of], single)]] = 1
             total = np.cumsum(starts)
             total[length:] -= total[:-length].copy()
@@ -346,15 +357,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
 
     Buckets are spread over as many tasks as ``spark.sql.shuffle.partitions`` says."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = 2 * parts
     checkpoint_root(docs.sparkSession)
     texts = docs.select(id_column, text_column)
-    grouped = texts.withColumn("part", _group_of(id_column, groups)).groupBy("part")
+    grouped = texts.withColumn("part", _group_of(id_column, parts)).groupBy("part")
     found = (texts.mapInArrow(_collect_runs(parts, length, id_column, text_column), PACKED)
-             .repartitionById(parts, "part").mapInArrow(_compare_runs(groups), FOUND)).checkpoint()
+             .repartitionById(parts, "part").mapInArrow(_compare_runs(parts), FOUND)).checkpoint()
     strings = (grouped.cogroup(found.where(F.col("kind") == MIXED_RUN).groupBy("part"))
                .applyInArrow(_list_strings(parts, length, id_column, text_column), "part int, value binary, id binary")
-               .repartitionById(parts, "part").mapInArrow(_compare_strings(groups), FOUND))
+               .repartitionById(parts, "part").mapInArrow(_compare_strings(parts), FOUND))
     names = [id_column, "n_bytes", "n_removed", "n_spans", "kept"]
     schema = StructType([docs.schema[id_column], *(StructField(n, LongType()) for n in names[1:4]), StructField("kept", BinaryType())])
     return grouped.cogroup(found.unionByName(strings).groupBy("part")).applyInArrow(
