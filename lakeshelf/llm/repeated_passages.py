@@ -28,11 +28,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from lakeshelf.llm.batches import small_batches, utf8_buffer
+from lakeshelf.llm.batches import small_batches, strings, utf8_buffer
 from lakeshelf.session import checkpoint_root
 
 BATCH_BYTES = 1 << 20
@@ -277,13 +278,34 @@ def _doubtful(runs: Runs, ids: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarra
     return starts[wanted], run[wanted]
 
 
+def _compress(text_column: str):
+    """Texts as zstandard frames: they are shuffled once and read twice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=1)
+        for batch in small_batches(batches, text_column, BATCH_BYTES):
+            frames = [compressor.compress(text.encode()) for text in strings(batch[text_column])]
+            yield batch.set_column(batch.schema.get_field_index(text_column), text_column, pa.array(frames, pa.binary()))
+
+    return run
+
+
+def _expand(texts: pa.Table, text_column: str) -> Iterator[pa.RecordBatch]:
+    """Small batches of the texts behind the frames."""
+    decompressor = zstandard.ZstdDecompressor()
+    for batch in texts.to_batches(max_chunksize=1000):
+        plain = pa.array([decompressor.decompress(x).decode() for x in batch[text_column].to_pylist()], pa.string())
+        batch = batch.set_column(batch.schema.get_field_index(text_column), text_column, plain)
+        yield from small_batches([batch], text_column, BATCH_BYTES)
+
+
 def _list_strings(parts: int, length: int, id_column: str, text_column: str):
     """Step 2, by group of documents: the strings in runs that may repeat in part."""
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         mixed = _marked(found, MIXED_RUN)
         rows = [[np.empty(0, np.uint64), np.empty(0, np.int64)]]
-        for batch in small_batches(texts.to_batches() if len(mixed) else [], text_column, BATCH_BYTES):
+        for batch in _expand(texts, text_column) if len(mixed) else []:
             _, strings = _strings(batch[text_column], length)
             if strings:
                 runs, ids = strings.runs(), _ids(batch[id_column])
@@ -316,7 +338,7 @@ def _remove(length: int, id_column: str, text_column: str, names: list[str]):
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         whole, mixed, single = (_marked(found, kind) for kind in (WHOLE_RUN, MIXED_RUN, STRING))
         results = []
-        for batch in small_batches(texts.to_batches(), text_column, BATCH_BYTES):
+        for batch in _expand(texts, text_column):
             data, strings = _strings(batch[text_column], length)
             offsets = utf8_buffer(batch[text_column])[1] if strings is None else strings.offsets
             starts = np.zeros(len(data) + 1, np.int32)
@@ -359,7 +381,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(docs.sparkSession)
     texts = docs.select(id_column, text_column)
-    grouped = texts.withColumn("part", _group_of(id_column, parts)).groupBy("part")
+    framed = StructType([docs.schema[id_column], StructField(text_column, BinaryType()), StructField("part", IntegerType())])
+    grouped = texts.withColumn("part", _group_of(id_column, parts)).mapInArrow(_compress(text_column), framed).groupBy("part")
     found = (texts.mapInArrow(_collect_runs(parts, length, id_column, text_column), PACKED)
              .repartitionById(parts, "part").mapInArrow(_compare_runs(parts), FOUND)).checkpoint()
     strings = (grouped.cogroup(found.where(F.col("kind") == MIXED_RUN).groupBy("part"))
