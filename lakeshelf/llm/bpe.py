@@ -13,7 +13,9 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -146,7 +148,9 @@ def decode(tokens: DataFrame, tokenizer_file: str, id_column: str = "doc_id") ->
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                decoded = pa.array([bpe.decode(ids or []) for ids in part["ids"].to_pylist()], pa.string())
+                ids = part["ids"].flatten().to_numpy().tolist()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(part["ids"]), 0).to_numpy()).tolist()
+                decoded = pa.array([bpe.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
                 yield pa.RecordBatch.from_arrays([part[id_column], part["ids"], decoded], schema.names)
 
     return tokens.select(id_column, "ids").mapInArrow(run, schema)
