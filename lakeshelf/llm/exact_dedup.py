@@ -47,7 +47,9 @@ def _repeated_bits(digests: DataFrame, bits: int) -> DataFrame:
 def _groups(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rows without a copy, rows that may have one, and a row per group of copies."""
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.struct("*").alias("row"), F.sha2(without_white_space(F.col(text_column)), 256).alias("digest"),
+    # What explode() makes is computed once, however many filters and columns use it.
+    digest = F.explode(F.array(F.sha2(without_white_space(F.col(text_column)), 256)))
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("digest"),
                        F.char_length(F.coalesce(text_column, F.lit(""))).alias("size"), F.col(id_column).alias("id"))
     bits = min(LARGEST_FILTER_BITS, 64 * max(1, docs.count() * BITS_PER_ROW // 64))
     repeated = _repeated_bits(rows.select("digest"), bits).checkpoint()
