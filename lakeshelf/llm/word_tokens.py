@@ -30,12 +30,26 @@ class WordTokenizer:
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+        self._learn(set().union(*words).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words. A comma or full stop after letters is a token of
+        its own, and letters from A to Z need no more than the vocabulary's merges."""
+        stems = {word: word[:-1] for word in words if word[-1:] in (".", ",") and word[:-1].isalpha()}
+        new = words.difference(stems).union(stems.values(), ".,").difference(self.known)
+        model, other = self.tokenizer.model, []
+        for word in new:
+            if word.isascii() and word.isalpha():
+                self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(word.lower())])
+            else:
+                other.append(word)
+        for start in range(0, len(other), 10_000):
+            part = other[start:start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[-1]]
 
 
 @lru_cache(maxsize=2)
