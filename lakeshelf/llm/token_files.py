@@ -28,7 +28,8 @@ from lakeshelf.llm.batches import small_batches, strings
 from lakeshelf.llm.word_tokens import word_tokenizer
 from lakeshelf.session import checkpoint_root
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
+LEVEL = 1
 ROW_GROUP_BYTES = 4 << 20
 
 
@@ -52,7 +53,9 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, text_column: str = "t
 @lru_cache(maxsize=4)
 def _codecs(dictionary: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
     shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    return zstandard.ZstdCompressor(level=3, dict_data=shared), zstandard.ZstdDecompressor(dict_data=shared)
+    if shared:
+        shared.precompute_compress(LEVEL)  # else every document would take it in anew
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=shared), zstandard.ZstdDecompressor(dict_data=shared)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1, id_column: str = "doc_id",

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from string import punctuation
 
 from tokenizers import Tokenizer
 
+from lakeshelf.llm.bpe import byte_letters
+
 # Words kept with their ids by each Python worker, at most.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 800_000
+BYTE_LETTERS = byte_letters()
 
 
 class WordTokenizer:
@@ -34,14 +38,16 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words. A comma or full stop after letters is a token of
-        its own, and letters from A to Z need no more than the vocabulary's merges."""
-        stems = {word: word[:-1] for word in words if word[-1:] in (".", ",") and word[:-1].isalpha()}
-        new = words.difference(stems).union(stems.values(), ".,").difference(self.known)
+        """Remember the ids of new words. Signs after letters are tokens of their own, and
+        Latin-1 letters need no more than lower case and the vocabulary's merges."""
+        stems = {word: stem for word in words if (stem := word.rstrip(punctuation)) != word and stem.isalpha()}
+        signs = {word[len(stem):] for word, stem in stems.items()}
+        new = words.difference(stems).union(stems.values(), signs).difference(self.known)
         model, other = self.tokenizer.model, []
         for word in new:
-            if word.isascii() and word.isalpha():
-                self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(word.lower())])
+            if word.isalpha() and max(word) < "\u0100":
+                letters = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+                self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(letters)])
             else:
                 other.append(word)
         for start in range(0, len(other), 10_000):
@@ -49,7 +55,7 @@ class WordTokenizer:
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
         for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.known[word[-1]]
+            self.known[word] = self.known[stem] + self.known[word[len(stem):]]
 
 
 @lru_cache(maxsize=2)
