@@ -161,6 +161,9 @@ def main_text(html: str) -> str:
     """The article's blocks in page order, white space inside each turned into single
     spaces, with an empty line between them."""
     reader = BlockReader()
+    cut = html.rfind("<")
+    if cut > html.rfind(">") and html[cut + 1:cut + 2].isalpha():  # the page breaks off inside a tag
+        html = html[:cut]
     reader.feed(html)
     reader.close()
     found = [(words, b) for b in reader.blocks if (words := "".join(b.parts).split())]

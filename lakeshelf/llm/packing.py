@@ -101,9 +101,9 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_column: str = "length")
     while True:
         tokens = left.agg(F.sum("size")).first()[0] or 0
         wanted = max(1, -(-tokens // (capacity * GROUP_SEQUENCES)))
-        last = wanted == 1 or groups is not None and wanted > groups // 2
+        last = wanted == 1 or groups is not None and wanted > 0.8 * groups
         groups = wanted
-        packed = (left.withColumn("group", F.monotonically_increasing_id() % groups)
+        packed = (left.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
                   .groupBy("group").applyInArrow(_group_packer(capacity, turn), schema))
         if not last:
             packed = packed.checkpoint()
