@@ -37,12 +37,13 @@ def test_packing_places_every_token_once_without_gaps(docs, word_ids, tokenizers
 
 
 def test_packing_in_several_groups_repacks_what_is_left(spark, monkeypatch):
-    monkeypatch.setattr(packing, "GROUP_SEQUENCES", 16)
-    pieces = spark.range(600).selectExpr("id", "1 + id * 37 % 90 as length", "'old' as offset")
+    monkeypatch.setattr(packing, "GROUP_SEQUENCES", 128)
+    pieces = spark.range(3000).selectExpr("id", "1 + id * 37 % 90 as length", "'old' as offset")
     rows = packing.pack(pieces, 100).toPandas()
-    assert sorted(rows.id) == list(range(600))
+    assert sorted(rows.id) == list(range(3000))
     assert rows.groupby("sequence_id").length.sum().max() <= 100
-    assert rows.sequence_id.nunique() <= 1.05 * rows.length.sum() / 100
+    at_once = packing.place(rows.length.to_numpy(), 100)[0].max() + 1
+    assert rows.sequence_id.nunique() <= 1.03 * at_once
 
 
 def test_token_store_round_trip(spark, docs, word_ids, tokenizers_folder, tmp_path):
