@@ -32,7 +32,9 @@ def year_month_number(d: Column | str) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from ``start`` to ``end`` (timestamps with or without zone)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / 3.6e9
+    gap = _col(end) - _col(start)  # zone-free stamps differ by the clock, whatever the session's zone
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("double")
+    return part("DAY") * 24 + part("HOUR") + part("MINUTE") / 60 + part("SECOND") / 3600
 
 
 def parse_iso_date(text: Column | str) -> Column:

@@ -148,22 +148,28 @@ def out_of_stock_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- store demand
 
+WEEKLY_DECAY = 0.85
+
+
 def store_day_counts(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     return (rental.select("inventory_id", F.to_date("rental_date").alias("day"))
             .join(inventory.select("inventory_id", "store_id"), "inventory_id")
             .groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("rentals")))
 
 
-def seasonal_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 8, until: dt.date | None = None) -> DataFrame:
+def seasonal_forecast(daily: DataFrame, horizon: int = 28, until: dt.date | None = None) -> DataFrame:
     """Forecast each store's daily rentals for the ``horizon`` days after
     ``until`` (default: the last day seen) as the mean of the same weekday
-    over the preceding ``weeks`` weeks, days without rentals counting as 0."""
-    last = until or daily.agg(F.max("day")).first()[0]
-    first = last - dt.timedelta(days=7 * weeks - 1)
+    over all days since the first one seen, days without rentals counting as 0. Each
+    week back weighs ``WEEKLY_DECAY`` times as much as the week after it."""
+    first, latest = daily.agg(F.min("day"), F.max("day")).first()
+    last = until or latest
     stores = daily.select("store_id").distinct()
     history = (stores.select("store_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
                .join(daily, ["store_id", "day"], "left").fillna(0, subset=["rentals"]))
-    profile = history.groupBy("store_id", F.weekday("day").alias("wd")).agg(F.avg("rentals").alias("forecast"))
+    weight = F.pow(F.lit(WEEKLY_DECAY), F.floor(F.datediff(F.lit(last), "day") / 7))
+    profile = history.groupBy("store_id", F.weekday("day").alias("wd")).agg(
+        (F.sum(F.col("rentals") * weight) / F.sum(weight)).alias("forecast"))
     future = stores.select("store_id", F.explode(F.sequence(F.lit(last + dt.timedelta(days=1)),
                                                             F.lit(last + dt.timedelta(days=horizon)))).alias("day"))
     return (future.withColumn("wd", F.weekday("day")).join(profile, ["store_id", "wd"], "left")

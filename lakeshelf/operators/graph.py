@@ -4,9 +4,7 @@ Graphs here are given as a bipartite edge list ``(node, hub)`` -- for the
 co-star graph, actors linked to films: two actors are neighbours when they
 share a hub. Connected components and hop distances run directly on the
 bipartite list, so the pairs inside a hub are never listed. PageRank needs
-the distinct neighbour sets: ``hub_pagerank`` lists pairs only inside
-ordinary hubs and handles big hubs by inclusion-exclusion; ``pagerank``
-runs on an explicit undirected edge list.
+the distinct neighbours, so ``hub_pagerank`` joins the members of each hub.
 
 Each iteration is a pair of joins and aggregations; the evolving state (one
 row per node) is checkpointed to the shared checkpoint folder so lineage
@@ -16,6 +14,8 @@ from the first iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def bipartite_components(links: DataFrame, node: str, hub: str, max_iter: int = 10_000) -> DataFrame:
+def bipartite_components(links: DataFrame, node: str, hub: str) -> DataFrame:
     """``(node, component)``: the smallest node id of each connected component.
 
     Min-label propagation through the hubs: a hub takes the least label of
@@ -38,7 +38,7 @@ def bipartite_components(links: DataFrame, node: str, hub: str, max_iter: int =
     checkpoint_root(_spark(links))
     edges = links.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         hub_label = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
         reached = edges.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("nl"))
         step = labels.join(reached, "n", "left").select(
@@ -52,7 +52,7 @@ def bipartite_components(links: DataFrame, node: str, hub: str, max_iter: int =
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
-def bipartite_hops(links: DataFrame, node: str, hub: str, source, max_iter: int = 10_000) -> DataFrame:
+def bipartite_hops(links: DataFrame, node: str, hub: str, source) -> DataFrame:
     """``(node, distance)``: fewest node-to-node steps (through one hub each)
     from ``source`` to every reachable node. Breadth-first, one level per
     iteration; hubs are expanded once."""
@@ -62,7 +62,7 @@ def bipartite_hops(links: DataFrame, node: str, hub: str, source, max_iter: int
     visited = spark.createDataFrame([(source, 0)], "n bigint, d int").checkpoint()
     frontier = visited.select("n")
     used_hubs = spark.createDataFrame([], "h bigint")
-    for level in range(1, max_iter + 1):
+    for level in count(1):
         hubs = edges.join(frontier, "n", "left_semi").select("h").distinct().join(used_hubs, "h", "left_anti")
         hubs = hubs.checkpoint()
         reached = (edges.join(hubs, "h", "left_semi").select("n").distinct()
@@ -75,8 +75,7 @@ def bipartite_hops(links: DataFrame, node: str, hub: str, source, max_iter: int
     return visited.select(F.col("n").alias(node), F.col("d").cast("int").alias("distance"))
 
 
-def pagerank(nodes: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 1000) -> DataFrame:
+def pagerank(nodes: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank of an undirected graph: ``(id, rank)``.
 
     ``r(i) = (1-d)/N + d * (sum over neighbours j of r(j)/deg(j) + sum over
@@ -93,7 +92,7 @@ def pagerank(nodes: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: flo
                                                 F.lit(1.0 / n).alias("rank"))).checkpoint()
     edges = pairs.checkpoint()
     dangling = state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
+    while True:
         share = state.where(F.col("deg") > 0).select(F.col("id").alias("src"),
                                                      (F.col("rank") / F.col("deg")).alias("x"))
         incoming = edges.join(share, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("x").alias("inflow"))
@@ -109,69 +108,13 @@ def pagerank(nodes: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: flo
     return state.select("id", "rank")
 
 
-def _nonempty_subsets(arr: str) -> F.Column:
-    """All nonempty subsets of a (small) array column, as an array of arrays."""
-    return F.expr(f"transform(sequence(1, shiftleft(1, size({arr})) - 1), "
-                  f"m -> filter({arr}, (x, i) -> (shiftright(m, i) & 1) = 1))")
-
+def hub_pagerank(links: DataFrame, node: str, hub: str, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+    """``(node, rank)``: PageRank on the graph whose neighbours share a hub.
 
-def hub_pagerank(links: DataFrame, node: str, hub: str, damping: float = 0.85, tol: float = 1e-10,
-                 max_iter: int = 1000, big_hub: int = 1000) -> DataFrame:
-    """PageRank of the graph where two nodes are neighbours when they share a
-    hub (repeated sharing gives one edge): ``(node, rank)``.
-
-    Neighbour pairs are listed only through hubs with at most ``big_hub``
-    nodes. A big hub's nodes are all neighbours of each other, so they are
-    never listed: with ``B(i)`` the set of big hubs of node i, node j lies in
-    one of i's big hubs exactly when ``B(i)`` and ``B(j)`` meet, and sums over
-    those j follow by inclusion-exclusion over the nonempty subsets S of
-    ``B(i)`` of ``Y(S) = sum of x(j) over nodes j whose big hubs include S``.
-    Listed pairs of nodes whose big hubs meet are dropped, so every
-    neighbour counts once. Work per node is 2^|B(i)| subsets."""
-    spark = _spark(links)
-    checkpoint_root(spark)
-    edges = links.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().checkpoint()
-    sizes = edges.groupBy("h").agg(F.count(F.lit(1)).alias("size"))
-    tagged = edges.join(sizes, "h").withColumn("big", F.col("size") > big_hub)
-    nodes = (tagged.groupBy("n").agg(F.array_sort(F.collect_list(F.when(F.col("big"), F.col("h")))).alias("b"))
-             .checkpoint())
-    n_nodes = nodes.count()
-    # subsets S of each node's big hubs; sign for inclusion-exclusion
-    subsets = (nodes.where(F.size("b") > 0).select("n", F.explode(_nonempty_subsets("b")).alias("s"))
-               .withColumn("sign", F.when(F.size("s") % 2 == 1, F.lit(1.0)).otherwise(F.lit(-1.0))).checkpoint())
-    # pairs through ordinary hubs whose big hubs do not meet
-    small = tagged.where(~F.col("big")).select("n", "h")
-    pairs = (small.withColumnRenamed("n", "src").join(small.withColumnRenamed("n", "dst"), "h")
-             .where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-             .join(nodes.select(F.col("n").alias("src"), F.col("b").alias("bs")), "src")
-             .join(nodes.select(F.col("n").alias("dst"), F.col("b").alias("bd")), "dst")
-             .where(~F.arrays_overlap("bs", "bd") | (F.size("bs") == 0) | (F.size("bd") == 0))
-             .select("src", "dst").checkpoint())
-
-    def neighbour_sum(values: DataFrame) -> DataFrame:
-        """``(n, total)``: sum of ``v`` over each node's distinct neighbours."""
-        y = subsets.join(values, "n").groupBy("s").agg(F.sum("v").alias("y"))
-        big = (subsets.join(y, "s").groupBy("n").agg(F.sum(F.col("sign") * F.col("y")).alias("t"))
-               .join(values, "n").select("n", (F.col("t") - F.col("v")).alias("t")))
-        listed = (pairs.join(values.withColumnRenamed("n", "src"), "src")
-                  .groupBy(F.col("dst").alias("n")).agg(F.sum("v").alias("t")))
-        return big.unionByName(listed).groupBy("n").agg(F.sum("t").alias("total"))
-
-    deg = neighbour_sum(nodes.select("n", F.lit(1.0).alias("v")))
-    state = (nodes.select("n").join(deg, "n", "left")
-             .select("n", F.round(F.coalesce("total", F.lit(0.0))).cast("long").alias("deg"),
-                     F.lit(1.0 / n_nodes).alias("rank"))).checkpoint()
-    dangling = state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
-        share = state.where(F.col("deg") > 0).select("n", (F.col("rank") / F.col("deg")).alias("v"))
-        inflow = neighbour_sum(share)
-        base = (1 - damping) / n_nodes + damping * dangling / n_nodes
-        new = (state.join(inflow, "n", "left")
-               .select("n", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("total", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("prev"))).checkpoint()
-        stats = new.agg(F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
-                        F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta")).first()
-        state, dangling = new.drop("prev"), stats["dangling"]
-        if stats["delta"] < tol:
-            break
-    return state.select(F.col("n").alias(node), "rank")
+    The graph's edges are the distinct pairs of nodes with a common hub. They come
+    from a join on the hub, whose large partitions adaptive execution spreads over
+    several tasks."""
+    members = links.select(F.col(node).alias("src"), F.col(hub).alias("h")).distinct()
+    pairs = (members.join(members.withColumnRenamed("src", "dst"), "h").where("src != dst")
+             .select("src", "dst").distinct())
+    return pagerank(members.select(F.col("src").alias("id")), pairs, damping, tol).withColumnRenamed("id", node)

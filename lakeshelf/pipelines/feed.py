@@ -25,7 +25,7 @@ from lakeshelf.sinks.files import clear_partitions, write_partitioned
 from lakeshelf.sinks.paths import path_exists
 from lakeshelf.sources.feed import (BRONZE_SCHEMA, FEED_RECORDS_SQL_CTE, SILVER_SCHEMA, bad_bodies, bronze_records,
                                     effective_responses, in_range, record_problems, typed_records,
-                                    with_parsed_body)
+                                    with_items)
 from lakeshelf.sources.tables import Tables
 from lakeshelf.session import checkpoint_root, new_run_folder
 
@@ -105,8 +105,14 @@ def load_to_bronze(spark: SparkSession, stock_feed: DataFrame, lake: str, start=
     mode = "append" if rerun == "append" else "overwrite"
     write_partitioned(records.select("fetch_id", "date", "product_id", "store_id", "ds", "source"),
                       zone(lake, "bronze"), ["ds", "source"], "json", mode=mode, ignoreNullFields="false")
-    write_partitioned(bad_bodies(responses).select("fetch_id", "body", "ds", "source"),
-                      zone(lake, "bronze", FEED + "_quarantine"), ["ds", "source"], "json", mode=mode,
+    quarantine, bad = zone(lake, "bronze", FEED + "_quarantine"), bad_bodies(responses)
+    if mode == "overwrite" and path_exists(spark, quarantine):
+        kept = spark.read.schema("fetch_id bigint, body string, ds date, source string").json(quarantine).select("ds", "source").distinct()
+        healed = (kept.join(responses.select("ds", "source"), ["ds", "source"], "left_semi")
+                  .join(bad.select("ds", "source"), ["ds", "source"], "left_anti").collect())
+        clear_partitions(spark, quarantine, [[("ds", r["ds"]), ("source", r["source"])] for r in healed],
+                         "fetch_id bigint, body string", "json")
+    write_partitioned(bad.select("fetch_id", "body", "ds", "source"), quarantine, ["ds", "source"], "json", mode=mode,
                       ignoreNullFields="false")
     if rerun != "append" and existed:
         cleared = _empty_pairs(spark, responses, records)
@@ -145,13 +151,18 @@ def load_to_silver(spark: SparkSession, lake: str, start=None, end=None, rerun:
 def read_silver(spark: SparkSession, lake: str) -> DataFrame:
     if not path_exists(spark, zone(lake, "silver")):
         return spark.createDataFrame([], SILVER_SCHEMA)
-    return spark.read.parquet(zone(lake, "silver")).select(
+    return spark.read.schema(SILVER_SCHEMA).parquet(zone(lake, "silver")).select(
         *[c.strip().split(" ")[0] for c in SILVER_SCHEMA.split(",")])
 
 
 def write_quarantine(spark: SparkSession, stock_feed: DataFrame, lake: str, start=None, end=None) -> None:
-    """Write failing bodies and records beside silver, partitioned by day."""
+    """Write failing bodies and records beside silver, partitioned by day. Days of the
+    range without failures keep none from an earlier load."""
     problems = record_problems(effective_responses(stock_feed, start, end))
+    healed = (read_quarantine(spark, lake).where(in_range(F.col("ds"), start, end)).select("ds").distinct()
+              .join(problems.select("ds").distinct(), "ds", "left_anti").collect())
+    clear_partitions(spark, zone(lake, "silver", FEED + "_quarantine"), [[("ds", r["ds"])] for r in healed],
+                     "fetch_id bigint, source string, position int, reason string", "parquet")
     write_partitioned(problems.select("fetch_id", "source", "position", "reason", "ds"),
                       zone(lake, "silver", FEED + "_quarantine"), ["ds"], "parquet")
 
@@ -160,7 +171,7 @@ def read_quarantine(spark: SparkSession, lake: str) -> DataFrame:
     path = zone(lake, "silver", FEED + "_quarantine")
     if not path_exists(spark, path):
         return spark.createDataFrame([], QUARANTINE_SCHEMA).select("fetch_id", "source", "ds", "position", "reason")
-    return spark.read.parquet(path).select("fetch_id", "source", "ds", "position", "reason")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("fetch_id", "source", "ds", "position", "reason")
 
 
 # ---------------------------------------------------------------- historical append reruns
@@ -205,11 +216,10 @@ def backfill(spark: SparkSession, stock_feed: DataFrame, lake: str, start, end,
     load_to_silver(spark, lake, start, end)
     grid = stock_feed.select("source").distinct().select(
         "source", F.explode(F.sequence(F.to_date(F.lit(str(start))), F.to_date(F.lit(str(end))))).alias("ds"))
-    parsed = with_parsed_body(effective_responses(stock_feed, start, end))
-    outcome = parsed.select(
+    outcome = with_items(effective_responses(stock_feed, start, end)).select(
         "source", "ds",
-        F.when(~F.col("is_array"), "invalid")
-         .when(F.expr("array_size(try_cast(doc AS ARRAY<VARIANT>))") == 0, "empty")
+        F.when(F.col("items").isNull(), "invalid")
+         .when(F.size("items") == 0, "empty")
          .otherwise("loaded").alias("status"))
     rows = (read_silver(spark, lake).where(in_range(F.col("ds"), start, end))
             .groupBy("source", "ds").agg(F.count(F.lit(1)).alias("rows")))

@@ -24,7 +24,6 @@ from lakeshelf.sinks.files import write_csv_snapshot, write_parquet
 from lakeshelf.sources.files import dated_path, read_csv
 from lakeshelf.sources.tables import Tables
 
-DB = "dshop"
 DEFAULT_DAY = "2021-10-01"
 
 
@@ -39,27 +38,27 @@ class TableSpec:
 
 def snapshot_to_bronze(spark: SparkSession, tables: Mapping[str, DataFrame], lake: str,
                        ds: str | dt.date = DEFAULT_DAY) -> DataFrame:
-    """Write each table whole to ``bronze/dshop/<table>/ds=<ds>`` and report
+    """Write each table whole to ``bronze/<table>/ds=<ds>`` and report
     the rows written per table."""
     written = []
     for name, df in tables.items():
-        rows = write_csv_snapshot(df, dated_path(f"{lake}/bronze/{DB}", name, ds))
+        rows = write_csv_snapshot(df, dated_path(f"{lake}/bronze", name, ds))
         written.append((name, dt.date.fromisoformat(str(ds)), rows))
     return spark.createDataFrame(written, "table_name string, ds date, rows bigint")
 
 
 def snapshot_to_silver(spark: SparkSession, specs: Sequence[TableSpec], lake: str,
                        ds: str | dt.date = DEFAULT_DAY) -> None:
-    """Promote the ``ds`` snapshot of each table to ``silver/dshop/<table>``."""
+    """Promote the ``ds`` snapshot of each table to ``silver/<table>``."""
     for spec in specs:
-        df = read_csv(spark, dated_path(f"{lake}/bronze/{DB}", spec.name, ds), spec.schema)
+        df = read_csv(spark, dated_path(f"{lake}/bronze", spec.name, ds), spec.schema)
         if spec.drop:
             df = df.drop(*spec.drop)
-        write_parquet(df, f"{lake}/silver/{DB}/{spec.name}")
+        write_parquet(df, f"{lake}/silver/{spec.name}")
 
 
 def read_silver_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{lake}/silver/{DB}/{name}")
+    return spark.read.parquet(f"{lake}/silver/{name}")
 
 
 # ---------------------------------------------------------------- runners over a lake root

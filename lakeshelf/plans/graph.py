@@ -30,10 +30,9 @@ def actor_costar_distance(spark: SparkSession, root: str, source: int = 1) -> Da
     return costar_distance(Tables(spark, root).film_actor, source)
 
 
-def costar_pagerank(film_actor: DataFrame, damping: float = 0.85, big_cast: int = 1000) -> DataFrame:
-    """PageRank on the co-star graph; co-star pairs are listed only for films
-    with at most ``big_cast`` actors (see ``hub_pagerank``)."""
-    return hub_pagerank(film_actor, "actor_id", "film_id", damping, big_hub=big_cast)
+def costar_pagerank(film_actor: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of the actors that appear in ``film_actor``; those who share a film are neighbours."""
+    return hub_pagerank(film_actor, "actor_id", "film_id", damping)
 
 
 def actor_costar_pagerank(spark: SparkSession, root: str) -> DataFrame:

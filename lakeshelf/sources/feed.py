@@ -7,9 +7,9 @@ response is the status-200 response fetched last (ties: greatest
 ``fetch_id``). A 200 body is a JSON array of records such as
 ``{"date": "2021-01-02", "product_id": 797}``.
 
-Bodies are parsed JVM-side into Spark's VARIANT type (``try_parse_json``), so
-invalid JSON becomes NULL instead of failing the job, and each element keeps
-its JSON type for validation.
+Bodies are cut into the JSON texts of their elements JVM-side, whatever their
+size. Invalid JSON, text after the array included, gives NULL instead of failing
+the job.
 """
 
 from __future__ import annotations
@@ -57,36 +57,31 @@ def effective_responses(stock_feed: DataFrame, start=None, end=None) -> DataFram
     return latest.select(F.col("r.fetch_id").alias("fetch_id"), "source", "ds", F.col("r.body").alias("body"))
 
 
-def with_parsed_body(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (VARIANT, NULL when the body is not valid JSON) and
-    ``is_array`` (the body is a JSON array)."""
-    doc = F.try_parse_json("body")
-    return (responses.withColumn("doc", doc)
-            .withColumn("is_array", F.coalesce(F.schema_of_variant("doc").startswith("ARRAY"), F.lit(False))))
+def with_items(responses: DataFrame) -> DataFrame:
+    """Add ``items``: the JSON text of each element, NULL when the body isn't one JSON array."""
+    # Only a body that is a single value, with nothing after it, fills a list of one.
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<array<string>>")
+    return responses.withColumn("items", F.when(F.size(listed) == 1, F.get(listed, F.lit(0))))
 
 
-def elements(parsed: DataFrame) -> DataFrame:
-    """One row per array element of valid array bodies: ``position`` (0-based)
-    and ``el`` (VARIANT)."""
-    arrays = parsed.where(F.col("is_array"))
-    return arrays.select("*", F.posexplode(F.expr("try_cast(doc AS ARRAY<VARIANT>)")).alias("position", "el")) \
-        .drop("doc", "body")
+def elements(responses: DataFrame) -> DataFrame:
+    """One row per array element of valid bodies: ``position`` (0-based), ``el`` (its JSON
+    text, NULL for null) and ``record``, its known fields as text. Where an object repeats
+    a key, the last one counts."""
+    fields = ", ".join(f"{name} string" for name in RECORD_FIELDS)
+    return (with_items(responses).select("fetch_id", "source", "ds", F.posexplode("items").alias("position", "el"))
+            .withColumn("record", F.from_json("el", fields)))
 
 
-def field_text(el: str | Column, field: str) -> Column:
-    """A top-level field as text: string content, number digits, NULL for JSON
-    null or a missing field."""
-    el = F.col(el) if isinstance(el, str) else el
-    return F.try_variant_get(el, f"$.{field}", "string")
+def is_object(el: str) -> Column:
+    return F.coalesce(F.col(el).startswith("{"), F.lit(False))
 
 
 def bronze_records(responses: DataFrame) -> DataFrame:
     """Records of effective responses as text fields (``BRONZE_SCHEMA``).
 
     Invalid bodies and ``[]`` give no rows; repeated elements all stay."""
-    els = elements(with_parsed_body(responses))
-    return els.select("fetch_id", "source", "ds",
-                      *[field_text("el", f).alias(f) for f in RECORD_FIELDS])
+    return elements(responses).select("fetch_id", "source", "ds", *(F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS))
 
 
 def integer_text(text: str | Column) -> Column:
@@ -112,33 +107,25 @@ def silver_records(stock_feed: DataFrame, start=None, end=None) -> DataFrame:
 
 def bad_bodies(responses: DataFrame) -> DataFrame:
     """Effective responses whose body is not a JSON array."""
-    return with_parsed_body(responses).where(~F.col("is_array")).select("fetch_id", "source", "ds", "body")
-
-
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+    return with_items(responses).where("items is null").select("fetch_id", "source", "ds", "body")
 
 
 def record_problems(responses: DataFrame) -> DataFrame:
     """Validation failures: one row per bad body (NULL position, reason
     ``bad_body``) and one per failing element with its first reason among
     ``not_object, no_product, bad_product, no_date, bad_date, date_mismatch``."""
-    parsed = with_parsed_body(responses)
-    bodies = (parsed.where(~F.col("is_array"))
+    bodies = (with_items(responses).where("items is null")
               .select("fetch_id", "source", "ds", F.lit(None).cast("int").alias("position"),
                       F.lit("bad_body").alias("reason")))
-    els = elements(parsed)
-    product = F.try_variant_get("el", "$.product_id", "variant")
-    date = F.try_variant_get("el", "$.date", "variant")
-    product_kind, date_kind = _kind(product), _kind(date)
-    date_text = F.try_variant_get("el", "$.date", "string")
-    parsed_date = parse_iso_date(date_text)
-    is_integer = (product_kind == "BIGINT") | product_kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
-    reason = (F.when(~_kind("el").startswith("OBJECT"), "not_object")
-              .when(product.isNull() | (product_kind == "VOID"), "no_product")
-              .when(~is_integer, "bad_product")
-              .when(date.isNull() | (date_kind == "VOID"), "no_date")
-              .when((date_kind != "STRING") | parsed_date.isNull(), "bad_date")
+    els = elements(responses)
+    product, date = F.col("record.product_id"), F.col("record.date")
+    is_number = F.from_json("el", "product_id double")["product_id"].isNotNull()
+    parsed_date = parse_iso_date(date)
+    reason = (F.when(~is_object("el"), "not_object")
+              .when(product.isNull(), "no_product")
+              .when(~(is_number & product.rlike("^-?[0-9]+$")), "bad_product")
+              .when(date.isNull(), "no_date")
+              .when(parsed_date.isNull(), "bad_date")
               .when(parsed_date != F.col("ds"), "date_mismatch"))
     failing = (els.select("fetch_id", "source", "ds", F.col("position").cast("int").alias("position"),
                           reason.alias("reason"))
@@ -149,8 +136,8 @@ def record_problems(responses: DataFrame) -> DataFrame:
 def record_fields(responses: DataFrame) -> DataFrame:
     """``(fetch_id, source, ds, field)`` for each top-level key of each object
     element, null-valued keys included."""
-    els = elements(with_parsed_body(responses)).where(_kind("el").startswith("OBJECT"))
-    return els.select("fetch_id", "source", "ds", F.explode(F.json_object_keys(F.to_json("el"))).alias("field"))
+    return elements(responses).where(is_object("el")).select(
+        "fetch_id", "source", "ds", F.explode(F.array_distinct(F.json_object_keys("el"))).alias("field"))
 
 
 # Reference SQL (DuckDB dialect) for the same steps, used to check the jobs:

@@ -65,7 +65,11 @@ def start_feed_to_silver(spark: SparkSession, responses: DataFrame, lake: str, c
         emptied = [[("ds", r["ds"])] for r in days.join(silver.select("ds").distinct(), "ds", "left_anti").collect()]
         clear_partitions(spark, silver_path, emptied,
                          "fetch_id bigint, source string, date date, product_id bigint, store_id bigint", "parquet")
-        write_partitioned(bad_bodies(responses_).select("fetch_id", "source", "body", "ds"), quarantine_path,
+        bad = bad_bodies(responses_)
+        healed = days.join(bad.select("ds").distinct(), "ds", "left_anti").collect()
+        clear_partitions(spark, quarantine_path, [[("ds", r["ds"])] for r in healed],
+                         "fetch_id bigint, source string, body string", "parquet")
+        write_partitioned(bad.select("fetch_id", "source", "body", "ds"), quarantine_path,
                           ["ds"], "parquet")
 
     writer = responses.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -77,4 +81,4 @@ def read_stream_silver(spark: SparkSession, lake: str) -> DataFrame:
     path = f"{lake}/silver/out_of_stock"
     if not path_exists(spark, path):
         return spark.createDataFrame([], SILVER_SCHEMA)
-    return spark.read.parquet(path).select(*[c.strip().split(" ")[0] for c in SILVER_SCHEMA.split(",")])
+    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*[c.strip().split(" ")[0] for c in SILVER_SCHEMA.split(",")])

@@ -199,7 +199,7 @@ def test_components_on_a_long_chain(spark):
     assert got == want
 
 
-def test_hub_pagerank_same_for_any_big_hub_size(spark):
+def test_hub_pagerank_solves_the_linear_system(spark):
     import numpy as np
 
     from lakeshelf.operators.graph import hub_pagerank
@@ -225,9 +225,8 @@ def test_hub_pagerank_same_for_any_big_hub_size(spark):
         if not nb[a]:
             m[:, idx[a]] = 1 / len(ids)
     want = np.linalg.solve(np.eye(len(ids)) - 0.85 * m, np.full(len(ids), 0.15 / len(ids)))
-    for big in (1, 10, 1000):
-        got = {r.n: r.rank for r in hub_pagerank(df, "n", "h", big_hub=big).collect()}
-        assert max(abs(got[a] - want[idx[a]]) / want[idx[a]] for a in ids) < 1e-6, big
+    got = {r.n: r.rank for r in hub_pagerank(df, "n", "h").collect()}
+    assert max(abs(got[a] - want[idx[a]]) / want[idx[a]] for a in ids) < 1e-6
 
 
 def test_overdue_boundaries(spark):

@@ -127,4 +127,4 @@ def test_snapshot_keeps_other_days_and_text(spark, lake):
     assert sorted(tuple(r) for r in silver.collect() if r.product_id != 3) == [
         (1, 'a, "quoted"\nname ', "000123"), (2, "", "000001")]
     assert silver.where(F.col("product_id") == 3).first().product_name is None
-    assert os.path.isdir(f"{lake}/bronze/dshop/products/ds=2021-10-02")
+    assert os.path.isdir(f"{lake}/bronze/products/ds=2021-10-02")
