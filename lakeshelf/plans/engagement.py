@@ -24,7 +24,7 @@ def rental_gaps(rental: DataFrame) -> DataFrame:
     ranked = counted.withColumns({"reached": F.sum("times").over(renter.orderBy("gap")), "gaps": F.sum("times").over(renter)})
     return ranked.groupBy("customer_id").agg(
         F.sum("times").alias("gaps"), F.min("gap").alias("min_days"),
-        F.percentile("gap", F.lit(0.5), "times").alias("median_days"),
+        F.percentile("gap", F.lit(0.5), F.col("times")).alias("median_days"),
         (F.sum(F.col("gap") * F.col("times")) / F.sum("times")).alias("mean_days"),
         F.min(F.when(10 * F.col("reached") >= 9 * F.col("gaps"), F.col("gap"))).alias("p90_days"),
         F.max("gap").alias("max_days"))
