@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from lakeshelf.llm.bpe import byte_letters
 
 # Words kept with their ids by each Python worker, at most.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 550_000
 BYTE_LETTERS = byte_letters()
 
 
