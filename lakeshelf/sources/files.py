@@ -1,4 +1,4 @@
-"""Readers for the bronze zone (CSV and JSON Lines) and dated partitions."""
+"""Readers for CSV files of the bronze zone, and dated partitions."""
 
 from __future__ import annotations
 
@@ -11,19 +11,11 @@ from lakeshelf.sinks.files import CSV_READ_OPTIONS
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV with a header. With a schema, text survives as written; without,
-    types are inferred (an extra pass, and lossy: ``007`` becomes 7)."""
+    """CSV with a header. Without a schema every column is text, as written."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """JSON Lines; an explicit schema avoids per-day inference drift."""
-    reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(path)
+    return reader.csv(path)
 
 
 def dated_path(root: str, dataset: str, ds: str | dt.date) -> str:
