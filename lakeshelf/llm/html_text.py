@@ -45,6 +45,20 @@ LABELLED_BLOCKS = """
   6 100   40   0   35   0  1 0  1
 120   5   30   0    4   0  1 0  1
   1   0    1 100    9   0  1 0  1
+ 12   0   45   0    3 100  1 0  1
+ 30   0   60   0    2 100  1 0  1
+  4   0   50   0   25  60  1 0  1
+ 20   0    3   0    1 100  1 0  1
+  6   0    0   0    8  90  1 0  1
+  5 100   12   0    6 100  1 0  1
+  7 100    5 100    1 100  1 0  1
+  2 100   30   0    0   0  1 0  1
+  8   0   40   0    2 100  1 0  1
+  7   0    1 100    2 100  1 0  1
+  3   0    2 100    1 100  1 0  1
+  5   0    2 100    4  50  1 0  1
+  9   0    0   0    1 100  1 0  1
+  3 100    2 100    8   0  1 0  1
   2 100    0   0    2 100  1 1  0
  30   0   50   0    1 100  1 1  0
   9   0    2 100   11   0  1 1  0
@@ -54,6 +68,10 @@ LABELLED_BLOCKS = """
  14   0    1 100   12   0  0 1  0
  70   0   20   0   15   0  0 1  0
   9  20   40   0    0   0  0 1  0
+ 10   0    1 100   60   0  0 1  0
+  8   0    0   0   90   0  0 1  0
+ 40   0   12   0   50   0  0 1  0
+ 15   0   60   0   45   0  0 1  0
  25   0   60   0    0   0  0 1  0
   1 100    1 100    2 100  0 0  0
   4  75    2 100    3 100  0 0  0
@@ -61,6 +79,37 @@ LABELLED_BLOCKS = """
   5   0    2 100    4  50  0 0  0
  20  80   15  70    9 100  0 0  0
   7   0   30   0    1 100  0 0  0
+  2 100    1 100   60   0  0 0  0
+  3 100    2 100    8   0  0 0  0
+  1 100    3 100    0   0  0 0  0
+  6 100   70   0    5 100  0 0  0
+  3 100   40   0    2 100  0 0  0
+  2 100   60   0    0   0  0 0  0
+ 12  90   30   0   50   0  0 0  0
+  5 100    9   0    8   0  0 0  0
+  9   0    0   0    1 100  0 0  0
+  9   0    2 100    6 100  0 0  0
+  8   0    0   0    3 100  0 0  0
+ 11   0    2 100    1 100  0 0  0
+ 60  90   20  80   30   0  0 0  0
+  7   0    1 100   60   0  0 0  1
+  3   0    1 100   60   0  0 0  1
+  2   0   40   0   50   0  0 0  1
+  8   0   60   0    0   0  0 0  1
+  5   0   40   0   50   0  0 0  1
+  9   0   60   0    1   0  0 0  1
+  1   0   20   0    1   0  0 0  1
+ 30   0   50   0    1 100  0 0  1
+  5   0    0   0    0   0  0 0  1
+  5   0    1 100   15   0  0 0  1
+ 12   0    1 100    9   0  0 0  1
+ 40  30   50   0   60   0  0 0  1
+ 10  40   30   0   20   0  0 0  1
+  8   0   12   0   11   0  0 0  1
+ 10   0   60   0    9   0  0 0  1
+  4   0    0   0    6   0  0 0  1
+ 22   0   60   0    2 100  0 0  1
+ 15   0   70   0    0   0  0 0  1
  40   0    5   0   60   0  0 0  1
  90   4    1 100   70   0  0 0  1
  25   0   80   0   30   0  0 0  1

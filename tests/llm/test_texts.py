@@ -73,3 +73,16 @@ def test_main_text_of_pages(spark):
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(rows).collect()}
     assert found == {1: "A & B\n\nOne bold line.\n\nTwo.", 2: "", 3: "", 4: ""}
     assert html_text.extract_text(rows.limit(0)).count() == 0
+
+
+def test_short_article_blocks_stay_next_to_links():
+    page = ("<article><h2>Ships</h2><p><a href='a'>All about the ships</a> here</p><p>They sail.</p>"
+            "<ul><li><a href='b'>Source one</a></li><li><a href='c'>Two</a></li></ul></article><a href='d'>Next page</a>")
+    assert html_text.main_text(page) == "Ships\n\nAll about the ships here\n\nThey sail.\n\nSource one\n\nTwo"
+
+
+def test_unmarked_link_lists_and_notices_are_dropped():
+    story = "The ship left the harbour early. " * 10
+    page = (f"<p>Please log in first.</p><ul><li><a href='a'>Home</a></li><li><a href='b'>News</a></li></ul>"
+            f"<h1>Ships</h1><p>{story}</p><p>They came back.</p><p>{story}</p><div><a href='c'>More ships and harbours</a></div>")
+    assert html_text.main_text(page) == f"Ships\n\n{story.strip()}\n\nThey came back.\n\n{story.strip()}"
