@@ -8,6 +8,7 @@ tree is grown from the small labelled table below.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -32,6 +33,17 @@ FURNITURE = set("nav header footer aside form menu dialog".split())
 FURNITURE_NAMES = set("ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies disclaimer "
                       "footer header menu modal nav navbar navigation newsletter notice popup promo related share sidebar "
                       "social sponsored subscribe toolbar widget".split())
+# Before such a word they tell how the page is laid out, as in "no-sidebar".
+LAYOUT_WORDS = set("has no with without".split())
+
+# End tags that pages may leave out: which open elements a start tag ends, looked for
+# inside the nearest element of SCOPES only.
+HEAD_CONTENT = set("base link meta noscript script style template title".split())
+ENDS = dict.fromkeys("address article aside blockquote details dialog div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
+                     "header hr main menu nav ol p pre section table ul".split(), ("p",))
+ENDS |= {"li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "td": ("p", "td", "th"), "th": ("p", "td", "th"),
+         "tr": ("p", "td", "th", "tr")}
+SCOPES = UNREAD | set("dl menu ol table ul".split())
 
 # Blocks of ordinary pages, labelled by hand. Words and percentage of linked words
 # of the block, of the one before and of the one after; 1 if it lies in an article
@@ -119,45 +131,94 @@ LABELLED_BLOCKS = """
 """
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element that is no mere styling of words."""
+
+    tag: str
+    outer: Element | None = None
+    unread: bool = False
+    article: bool = False
+    furniture: bool = False
+    marks: int = 0  # how many elements are marked as furniture, from this one outwards
+    around_main: bool = False
+
+
+@dataclass(slots=True)
 class Block:
     """A stretch of text between block elements."""
 
-    article: bool
-    furniture: bool
+    place: Element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+@lru_cache(maxsize=10_000)
+def names_furniture(names: str, whole: bool) -> bool:
+    """Whether class, id and role values mark page furniture; ``whole`` if only by undivided names."""
+    for name in names.lower().split():
+        words = [name] if whole else name.replace("_", "-").split("-")
+        if any(w in FURNITURE_NAMES and before not in LAYOUT_WORDS for before, w in zip(["", *words], words)):
+            return True
+    return False
+
+
 class BlockReader(HTMLParser):
     """Cuts a page into blocks; character references are decoded."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks = [Block(False, False)]
-        self.open: list[tuple[str, bool, bool, bool]] = []  # element, unread, article, furniture
+        self.elements = [Element("")]
+        self.open = self.elements[:]
+        self.open_tags: Counter[str] = Counter()
+        self.blocks = [Block(self.open[0])]
         self.links = 0
 
     def _next_block(self) -> None:
-        _, _, article, furniture = self.open[-1] if self.open else ("", False, False, False)
         if self.blocks[-1].parts:
-            self.blocks.append(Block(article, furniture))
+            self.blocks.append(Block(self.open[-1]))
         else:
-            self.blocks[-1] = Block(article, furniture)
+            self.blocks[-1] = Block(self.open[-1])
+
+    def _close(self, first: int) -> None:
+        """Close the open elements from number ``first`` on."""
+        self.open_tags.subtract(e.tag for e in self.open[first:])
+        del self.open[first:]
+
+    def _end_before(self, tag: str) -> None:
+        """Close the elements whose end tags were left out before ``tag``."""
+        ended = [t for t in ENDS.get(tag, ()) if self.open_tags[t]]
+        last = None
+        for i in range(len(self.open) - 1, 0, -1) if ended else ():
+            if self.open[i].tag in SCOPES:
+                break
+            if self.open[i].tag in ended:
+                last = i
+                if self.open[i].tag == ENDS[tag][-1]:
+                    break
+        if last:
+            self._close(last)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self._close(len(self.open) - 1)
+            self._next_block()
         if tag == "a":
             self.links = 1
         if tag == "br":
             self.handle_data(" ")
-        if tag in INLINE or tag in VOID:
-            if tag not in INLINE:
-                self._next_block()
+        if tag in INLINE:
             return
-        _, unread, article, furniture = self.open[-1] if self.open else ("", False, False, False)
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().replace("-", " ").replace("_", " ")
-        self.open.append((tag, unread or tag in UNREAD, article or tag in ARTICLE,
-                          furniture or tag in FURNITURE or not FURNITURE_NAMES.isdisjoint(names.split())))
+        self._end_before(tag)
+        if tag not in VOID:
+            outer = self.open[-1]
+            names = " ".join([v for k, v in attrs if v and k in ("class", "id", "role")])
+            furniture = tag not in ("html", "body") and (
+                tag in FURNITURE or bool(names) and names_furniture(names, tag in ARTICLE))
+            self.open.append(Element(tag, outer, outer.unread or tag in UNREAD, outer.article or tag in ARTICLE, furniture,
+                                     outer.marks + furniture))
+            self.elements.append(self.open[-1])
+            self.open_tags[tag] += 1
         self._next_block()
 
     def handle_endtag(self, tag: str) -> None:
@@ -165,14 +226,44 @@ class BlockReader(HTMLParser):
             self.links = 0
         if tag in INLINE:
             return
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.open_tags[tag]:
+            self._close(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag))
         self._next_block()
 
+    def _form_around_all(self) -> list[Element]:
+        """The page's first form if no text lies outside it."""
+        form = next((e for e in self.elements if e.tag == "form"), None)
+        inside = {form} if form else set()
+        for element in self.elements if form else ():
+            if element.outer in inside:
+                inside.add(element)
+        return [form] if form and all(b.place in inside for b in self.blocks if "".join(b.parts).strip()) else []
+
+    def close(self) -> None:
+        """Read the rest, then pass furniture marks on to all that lies inside.
+
+        An article inside a marked element is either the page's own, and the mark speaks of
+        the layout, or a comment or teaser. Those inside the fewest marks are the page's own.
+        Pages without an article are judged by ``main``, else by their top heading, else by
+        a form around all their text.
+        """
+        super().close()
+        for tag in ("article", "main", "h1"):
+            if found := [e for e in self.elements if e.tag == tag and not e.unread]:
+                break
+        else:
+            found = self._form_around_all()
+        least = min((e.marks for e in found), default=0)
+        for around in [e for e in found if e.marks == least] if least else ():
+            while around and not around.around_main:
+                around.around_main = True
+                around.furniture &= tag == "h1" and around.tag == "header"
+                around = around.outer
+        for element in self.elements[1:]:
+            element.furniture |= element.outer.furniture
+
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][1]:
+        if self.open[-1].unread:
             return
         block = self.blocks[-1]
         block.parts.append(data)
@@ -219,7 +310,7 @@ def main_text(html: str) -> str:
     shape = [(0, 0.0), *((len(words), 100 * min(1, b.linked / len(words))) for words, b in found), (0, 0.0)]
     kept = []
     for i, (words, block) in enumerate(found, 1):
-        features = (*shape[i], *shape[i - 1], *shape[i + 1], block.article, block.furniture)
+        features = (*shape[i], *shape[i - 1], *shape[i + 1], block.place.article, block.place.furniture)
         tree = block_tree()
         while isinstance(tree, tuple):
             feature, limit, low, high = tree

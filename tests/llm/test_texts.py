@@ -86,3 +86,17 @@ def test_unmarked_link_lists_and_notices_are_dropped():
     page = (f"<p>Please log in first.</p><ul><li><a href='a'>Home</a></li><li><a href='b'>News</a></li></ul>"
             f"<h1>Ships</h1><p>{story}</p><p>They came back.</p><p>{story}</p><div><a href='c'>More ships and harbours</a></div>")
     assert html_text.main_text(page) == f"Ships\n\n{story.strip()}\n\nThey came back.\n\n{story.strip()}"
+
+
+def test_layout_names_and_forms_do_not_hide_the_page():
+    for start in ("<body class='no-sidebar'><article>", "<div class='content has-sidebar'>", "<div class='sidebar-left'><article>",
+                  "<form><div>", "<form><h1>", "<html><head><title>No</title><body>", "<main><div class='widget'><article>"):
+        assert html_text.main_text(f"{start}Ships sail.") == "Ships sail.", start
+    page = "<div class='menu-left'><article>Ships sail.<div id='comments'><article>Nice!</article></div></article><aside>Buy</aside></div>"
+    assert html_text.main_text(page) == "Ships sail."
+    assert html_text.main_text("<p>Ships sail.</p><form>Your name</form><div class='ad'>Buy</div>") == "Ships sail."
+
+
+def test_elements_without_end_tags_end_at_the_next_one():
+    assert html_text.main_text("<p class='ad'>Buy<p>Ships sail.<ul><li class='ad'>Buy<li>Far.</ul>") == "Ships sail.\n\nFar."
+    assert html_text.main_text("<table><tr><td class='menu'>Home<td>Ships<tr><td>sail.</table>") == "Ships\n\nsail."
