@@ -33,7 +33,13 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"
 IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 CARD = re.compile(r"[0-9]((?:[\x20-]?[0-9])++)")
 PHONE = re.compile(r"\+[0-9]([\x20().0-9-]+[0-9])")
-IBAN = re.compile(r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+# Only the first four characters are taken, so that another account number may start in group 1.
+IBAN = re.compile(r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?=((?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b))")
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 NOT_DIGITS = re.compile(r"[^0-9]+")
 
 # Words before a number that make it a phone number, in the corpus's languages.
@@ -54,6 +60,18 @@ def mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in turned)) % 97 == 1
 
 
+def account_end(found: str) -> int:
+    """Where the account number at the start of ``found`` ends, 0 if there is none.
+
+    Capitals and digits of the next words may follow it. The length usual in its country
+    is tried first, then every end of a group from the last one back.
+    """
+    ends = [len(found), *(i for i in range(len(found) - 1, 11, -1) if found[i] == " ")]
+    accounts = [(end, found[:end].replace(" ", "")) for end in ends]
+    accounts.sort(key=lambda x: len(x[1]) != IBAN_LENGTHS.get(found[:2]))
+    return next((end for end, account in accounts if 12 <= len(account) <= 34 and mod_97(account)), 0)
+
+
 def local_phone_score(text: str, start: int) -> float:
     """How sure it is that digits at ``start`` are a phone number without a country code."""
     near = PHONE_WORDS.search(text, max(0, start - CONTEXT_CHARS), start)
@@ -81,9 +99,11 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
         if 9 <= len(NOT_DIGITS.sub("", m[0])) <= 15:
             found.append((m.start(), m.end(), "phone"))
     found += [x for x in local if all(x[1] <= start or end <= x[0] for start, end, _ in found)]
+    read = 0
     for m in IBAN.finditer(text):
-        if len(account := m[0].replace(" ", "")) <= 34 and mod_97(account):
-            found.append((m.start(), m.end(), "iban"))
+        if m.start() >= read and (length := account_end(m[0] + m[1])):
+            read = m.start() + length
+            found.append((m.start(), read, "iban"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 

@@ -19,6 +19,19 @@ def test_personal_data_of_each_kind():
     assert kinds("order 555 010 4477") == []
 
 
+def test_account_numbers_before_capitals_and_digits():
+    # Account numbers from public format examples, in sentences made up for the test.
+    spanish, austrian, german = "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00"
+    assert kinds(f"IBAN {spanish} BIC CAIXESBB") == [(spanish, "iban")]
+    assert kinds(f"{austrian} 2021 1000 EUR") == [(austrian, "iban")]
+    assert kinds(f"{spanish.replace(' ', '')} BIC CAIXESBB") == [(spanish.replace(" ", ""), "iban")]
+    assert kinds(f"{austrian} {spanish} {german} BIC") == [(austrian, "iban"), (spanish, "iban"), (german, "iban")]
+    assert kinds(f"AB12 CODE 2021 {spanish}") == [(spanish, "iban")]
+    assert kinds("ES92 2100 0418 4502 0005 1332 BIC CAIXESBB") == []
+    text = f"pay to {spanish} BIC CAIXESBB"
+    assert pii.mask(text, pii.find_spans(text)) == "pay to [iban] BIC CAIXESBB"
+
+
 def test_long_runs_without_personal_data_are_read_in_linear_time():
     assert kinds("a" * 300_000 + " " + "1" * 300_000) == []
 
