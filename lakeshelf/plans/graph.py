@@ -44,60 +44,56 @@ def cast_similarity(film_actor: DataFrame, k: int = 5, hot_threshold: int = 64)
     distinct cast (> 0), ties to the smaller film id.
 
     Listing every pair of films through each shared actor costs the square of
-    an actor's film count, which explodes for very popular actors. Actors in
-    more than ``hot_threshold`` films are therefore handled apart:
-
-    * pairs are listed only through ordinary actors (at most
-      ``hot_threshold`` films each, so at most ``hot_threshold`` pairs per
-      link); each listed pair gets its exact overlap, popular actors
-      included, from the two films' sets of popular actors;
-    * a film g that shares only popular actors with f shares some set S of
-      them, and its Jaccard ``|S| / (|f| + |g| - |S|)`` falls as its cast
-      grows. For every set S of popular actors that occurs inside a film's
-      cast, the ``k + 1`` films containing S with the smallest casts are
-      kept (a per-group top-k, combined map-side); f then looks only at
-      those lists for the subsets of its own popular actors. A film outside
-      such a list is beaten by ``k`` films of the list, so the answer is
-      exact. The number of subsets is 2^m for a film with m popular actors.
+    an actor's film count, which explodes for very popular actors. Instead:
+
+    * films with equal casts are compared as one, under their smallest film id;
+    * each cast is put in order from its rarest actor to its most popular one,
+      and cut into its tails: all actors from the first on, from the second on,
+      and so on. Two casts meet at their first common actor, and what they share
+      lies in the tails that start there;
+    * casts with the same tail share equally many actors of it with any other
+      cast, so the smaller ones are more similar to it. For each tail the
+      ``k + 1`` smallest casts are kept, and all others are beaten by these. The
+      tails of popular actors are short and few, so their lists are too.
+
+    The answer is exact. A cast of n actors takes room for n^2 / 2 of them.
+    ``hot_threshold`` has no effect; callers may still pass it.
     """
-    cast = film_actor.select("film_id", "actor_id").distinct()
-    sizes = cast.groupBy("film_id").agg(F.count(F.lit(1)).alias("size"))
-    films_per_actor = cast.groupBy("actor_id").agg(F.count(F.lit(1)).alias("films"))
-    tagged = cast.join(films_per_actor, "actor_id").withColumn("hot", F.col("films") > hot_threshold)
-    hot_sets = (tagged.where("hot").groupBy("film_id").agg(F.array_sort(F.collect_list("actor_id")).alias("hot_set")))
-    films = sizes.join(hot_sets, "film_id", "left").select(
-        "film_id", "size", F.coalesce("hot_set", F.array().cast("array<bigint>")).alias("hot_set"))
-
-    # 1. pairs through ordinary actors, with their exact overlap
-    cold = tagged.where(~F.col("hot")).select("film_id", "actor_id")
-    shared = (cold.select(F.col("film_id").alias("f"), "actor_id")
-              .join(cold.select(F.col("film_id").alias("g"), "actor_id"), "actor_id")
-              .where(F.col("f") != F.col("g")).groupBy("f", "g").agg(F.count(F.lit(1)).alias("cold_inter")))
-    fa = films.select(F.col("film_id").alias("f"), F.col("size").alias("sf"), F.col("hot_set").alias("hf"))
-    ga = films.select(F.col("film_id").alias("g"), F.col("size").alias("sg"), F.col("hot_set").alias("hg"))
-    listed = (shared.join(fa, "f").join(ga, "g")
-              .select("f", "g", "sf", "sg",
-                      (F.col("cold_inter") + F.size(F.array_intersect("hf", "hg"))).alias("inter")))
-
-    # 2. films sharing only popular actors: per subset S, the k+1 smallest casts containing S
-    subsets = (films.where(F.size("hot_set") > 0)
-               .select("film_id", "size", "hot_set",
-                       F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(hot_set)) - 1"))).alias("mask"))
-               .select("film_id", "size", F.expr(
-                   "filter(hot_set, (x, i) -> (shiftright(mask, i) & 1) = 1)").alias("subset")))
-    best = Window.partitionBy("subset").orderBy(F.col("size").asc(), F.col("film_id").asc())
-    lists = (subsets.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= k + 1)
-             .select("subset", F.col("film_id").alias("g"), F.col("size").alias("sg")))
-    hot_candidates = (subsets.select(F.col("film_id").alias("f"), F.col("size").alias("sf"), "subset")
-                      .join(lists, "subset").where(F.col("f") != F.col("g"))
-                      .select("f", "g", "sf", "sg", F.size("subset").alias("inter")))
-
-    scored = (listed.unionByName(hot_candidates)
-              .select("f", "g", (F.col("inter") / (F.col("sf") + F.col("sg") - F.col("inter"))).alias("jaccard"))
-              .groupBy("f", "g").agg(F.max("jaccard").alias("jaccard")))
-    w = Window.partitionBy("f").orderBy(F.col("jaccard").desc(), F.col("g").asc())
-    top = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return top.select(F.col("f").alias("film_id"), F.col("g").alias("similar_film_id"), "jaccard", "rank")
+    links = film_actor.select("film_id", "actor_id").distinct()
+    popularity = links.groupBy("actor_id").agg(F.count(F.lit(1)).alias("films"))
+    films = (links.join(popularity, "actor_id").groupBy("film_id")
+             .agg(F.array_sort(F.collect_list(F.struct("films", "actor_id"))).getField("actor_id").alias("cast")))
+
+    by_id = Window.partitionBy("cast").orderBy("film_id")
+    casts = (films.withColumn("pos", F.row_number().over(by_id)).where(F.col("pos") <= k + 1)
+             .groupBy("cast").agg(F.array_sort(F.collect_list("film_id")).alias("members"))
+             .select("cast", "members", F.col("members")[0].alias("first"), F.size("cast").alias("size")))
+
+    tails = (casts.select("first", "size", "cast", F.explode(F.sequence(F.lit(1), F.col("size"))).alias("start"))
+             .select("first", "size", F.expr("slice(cast, start, size)").alias("tail")))
+    smallest = Window.partitionBy("tail").orderBy("size", "first")
+    lists = tails.withColumn("pos", F.row_number().over(smallest)).where(F.col("pos") <= k + 1)
+
+    # Pairs that meet at a later common actor as well show a smaller overlap there.
+    inter = F.size(F.array_intersect("tf", "tg"))
+    best = Window.partitionBy("f").orderBy(F.col("jaccard").desc(), F.col("g").asc())
+    pairs = (tails.select(F.col("tail")[0].alias("actor_id"), F.col("first").alias("f"), F.col("size").alias("sf"), F.col("tail").alias("tf"))
+             .join(lists.select(F.col("tail")[0].alias("actor_id"), F.col("first").alias("g"), F.col("size").alias("sg"),
+                                F.col("tail").alias("tg")), "actor_id")
+             .select("f", "g", "sf", "sg", inter.alias("inter"))
+             .select("f", "g", (F.col("inter") / (F.col("sf") + F.col("sg") - F.col("inter"))).alias("jaccard"))
+             .groupBy("f", "g").agg(F.max("jaccard").alias("jaccard"))
+             .withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= k + 1))
+
+    # The k + 1 best films for each cast; a film itself may be one of them.
+    found = (pairs.join(casts.select(F.col("first").alias("g"), F.explode("members").alias("similar_film_id")), "g")
+             .groupBy(F.col("f").alias("first"))
+             .agg(F.array_sort(F.collect_list(F.struct((-F.col("jaccard")).alias("distance"), "similar_film_id"))).alias("found")))
+    others = F.slice(F.filter("found", lambda x: x["similar_film_id"] != F.col("film_id")), 1, k)
+    return (films.join(casts.select("cast", "first"), "cast").join(found, "first")
+            .select("film_id", F.posexplode(others).alias("pos", "other"))
+            .select("film_id", F.col("other.similar_film_id").alias("similar_film_id"),
+                    (-F.col("other.distance")).alias("jaccard"), (F.col("pos") + 1).alias("rank")))
 
 
 def similar_films_by_cast(spark: SparkSession, root: str) -> DataFrame:

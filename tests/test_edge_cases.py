@@ -5,6 +5,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+import pytest
 
 from lakeshelf.functions.names import display_name, normalised_email
 from lakeshelf.operators.ranking import dense_rank_values, group_top_dense_ranks, top_dense_ranks
@@ -185,6 +186,20 @@ def test_cast_similarity_same_for_any_popularity_threshold(spark):
         assert got == want, threshold
 
 
+@pytest.mark.parametrize("stars", [31, 32])
+def test_casts_of_many_popular_actors(spark, stars):
+    from lakeshelf.plans.graph import cast_similarity
+
+    # Made-up casts: 70 films with the same stars, five of them with one more actor each.
+    links = [(f, a) for f in range(1, 71) for a in range(stars)] + [(f, 100 + f) for f in range(1, 6)]
+    got = {(r.film_id, r["rank"]): (r.similar_film_id, r.jaccard)
+           for r in cast_similarity(spark.createDataFrame(links, "film_id bigint, actor_id bigint")).collect()}
+    assert len(got) == 350
+    assert [got[70, r] for r in range(1, 6)] == [(f, 1.0) for f in range(6, 11)]
+    assert [got[7, r] for r in range(1, 6)] == [(f, 1.0) for f in (6, 8, 9, 10, 11)]
+    assert [got[1, r] for r in range(1, 6)] == [(f, stars / (stars + 1)) for f in range(6, 11)]
+
+
 def test_components_on_a_long_chain(spark):
     from lakeshelf.operators.graph import bipartite_components
 
