@@ -59,6 +59,26 @@ def test_one_text_in_most_rows_is_spread_over_shards(spark):
     assert len(sizes) == 8 and sizes.max() < 1.05 * sizes.min()
 
 
+def test_many_short_rows_are_spread_over_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_RANGE", 1000)
+    monkeypatch.setattr(sharding, "TOGETHER_SHARE", 0.2)
+    rows = spark.range(30_000).selectExpr("id as doc_id", "if(id % 3 = 0, '', repeat(cast(id as string), 400)) as text")
+    counted, assign = [], sharding.assign_ranges
+
+    def count(*args):
+        found = assign(*args)
+        counted.append(found[2])
+        return found
+
+    monkeypatch.setattr(sharding, "assign_ranges", count)
+    dealt = sharding.deal(rows, 8).toPandas()
+    assert counted[0].max() >= 10_000 and counted[-1].max() <= 2000 and counted[-1].sum() == 30_000
+    assert len(dealt) == dealt.doc_id.nunique() == 30_000
+    assert dealt[dealt["size"] == 16].shard.nunique() == 1  # copies that fill little of a shard stay together
+    for _, shard in dealt.groupby("shard"):
+        assert sorted(shard.slot) == list(range(len(shard)))
+
+
 def test_quality_counts_and_verdicts_on_held_out_texts(spark, docs, no_docs):
     draw = random.Random(3)
     words = [a + b for a in ("mo", "ta", "ri", "ven", "lu") for b in ("ra", "den", "sil", "ko", "m", "ster")]
