@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import bpe, exact_dedup, html_text, packing, pii, quality, repeated_passages, sharding, simhash, token_files
+from lakeshelf.llm import (alignment, bpe, exact_dedup, html_text, packing, pii, quality, ranked_search, repeated_passages, sharding,
+                           simhash, token_files, toxicity)
 from lakeshelf.session import new_run_folder
 from lakeshelf.sources.tables import read_table as table
 
@@ -93,3 +94,28 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked."""
     return simhash.near_copy_groups(table(spark, folder, "documents")).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity, with a model that never saw the labels of a quarter of them."""
+    docs = table(spark, folder, "documents")
+
+    def held_out(column: str) -> Column:
+        return F.crc32(F.col(column).cast("string").cast("binary")) % 4 == 2
+
+    model = toxicity.train(docs, table(spark, folder, "labels").where(~held_out("doc_id")))
+    return toxicity.score(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                                              (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the tokens of two vocabularies in every document."""
+    aligned = alignment.align(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                              tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.best_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
