@@ -25,11 +25,11 @@ from lakeshelf.llm.batches import small_batches, strings
 from lakeshelf.llm.bpe import PIECES, ByteBpe
 from lakeshelf.session import new_run_folder
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 # A longer document is walked from several places at once, each this many tokens long.
 LANE_TOKENS = 512
 # Words kept with their ids by each Python worker, at most.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 # Documents whose link counts are looked up together.
 BLOCK_ROWS = 4096
 

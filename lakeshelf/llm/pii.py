@@ -13,7 +13,9 @@ The kinds of span:
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -78,6 +80,13 @@ def local_phone_score(text: str, start: int) -> float:
     return LOCAL_PHONE_SCORE + (CONTEXT_SCORE if near else 0)
 
 
+def apart(spans: list[tuple[int, int, str]], others: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The spans that overlap none of the others."""
+    others = sorted(others)
+    starts, reach = [start for start, _, _ in others], [0, *accumulate((end for _, end, _ in others), max)]
+    return [span for span in spans if reach[bisect_left(starts, span[1])] <= span[0]]
+
+
 def find_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` in code points, by start and then by the order of ``KINDS``."""
     found = []
@@ -98,7 +107,7 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     for m in PHONE.finditer(text) if "+" in text else ():
         if 9 <= len(NOT_DIGITS.sub("", m[0])) <= 15:
             found.append((m.start(), m.end(), "phone"))
-    found += [x for x in local if all(x[1] <= start or end <= x[0] for start, end, _ in found)]
+    found += apart(local, found)
     read = 0
     for m in IBAN.finditer(text):
         if m.start() >= read and (length := account_end(m[0] + m[1])):

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,14 +67,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ids of all documents to a token store and read them back."""
     store = new_run_folder(spark, "tokens") + "/store"
     token_files.write_tokens(table(spark, folder, "documents"), store, tokenizer_path("word_bpe_49k.json"))
-    read = token_files.read_tokens(spark, store)
-
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            crc = pa.array([zlib.crc32(x) for x in batch["ids"].to_pylist()], pa.int64())
-            yield batch.drop_columns("ids").append_column("ids_crc32", crc)
-
-    return read.mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_files.read_tokens(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lakeshelf.llm.batches import small_batches, strings
 from lakeshelf.llm.word_tokens import word_tokenizer
-from lakeshelf.session import checkpoint_root
 
 BATCH_BYTES = 2 << 20
 LEVEL = 1
@@ -34,23 +33,23 @@ ROW_GROUP_BYTES = 4 << 20
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, text_column: str = "text",
-                     sample_rows: int = 1000, size: int = 65_536) -> bytes:
-    """A dictionary for serialized ids, trained on a random sample of at most
-    ``sample_rows`` documents. Too little text gives a dictionary of plain
-    content, none an empty one."""
+                     sample_rows: int = 1000, sample_chars: int = 20_000, size: int = 65_536) -> bytes:
+    """A dictionary for serialized ids, trained on a random sample of at most ``sample_rows``
+    whole texts. Texts of over ``sample_chars`` characters are not drawn: a dictionary only
+    helps short ones. Too little text gives a dictionary of plain content, none an empty one."""
     rows = docs.count()
     if not rows:
         return b""
-    sample = docs.select(F.substring(text_column, 1, 20_000).alias("text")) \
-        .sample(min(1.0, 1.2 * sample_rows / rows), 1).limit(sample_rows).collect()
-    samples = [x for x in word_tokenizer(tokenizer_file).encode([r["text"] or "" for r in sample]) if x]
+    sample = (docs.select(F.col(text_column).alias("text")).sample(min(1.0, 1.2 * sample_rows / rows), 1)
+              .where(F.char_length("text") <= sample_chars).limit(sample_rows).collect())
+    samples = [x for x in word_tokenizer(tokenizer_file).encode([r["text"] for r in sample]) if x]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b"".join(samples)[:size]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _codecs(dictionary: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
     shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     if shared:
@@ -64,31 +63,23 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     store in the new folder ``folder``. NULL and empty texts hold the end id alone;
     repeated rows are stored each; other columns are not read."""
     spark = docs.sparkSession
-    checkpoint_root(spark)
     dictionary = train_dictionary(docs, tokenizer_file, text_column)
     digest, end = hashlib.sha256(dictionary).hexdigest(), end_id.to_bytes(4, "little")
-    schema = StructType([docs.schema[id_column], StructField("n_tokens", LongType()), StructField("frame", BinaryType())])
+    schema = StructType([docs.schema[id_column], StructField("n_tokens", LongType()), StructField("frame", BinaryType()),
+                         StructField("before", LongType())])
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, (compressor, _) = word_tokenizer(tokenizer_file), _codecs(dictionary)
+        tokenizer, (compressor, _), total = word_tokenizer(tokenizer_file), _codecs(dictionary), 0
         for batch in small_batches(batches, text_column, BATCH_BYTES):
             ids = [x + end for x in tokenizer.encode(strings(batch[text_column]))]
-            yield pa.RecordBatch.from_arrays(
-                [batch[id_column], pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array([compressor.compress(x) for x in ids], pa.binary())], schema.names)
-
-    in_file = StructType([*schema.fields, StructField("before", LongType())])
-
-    def count_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            ends = total + np.cumsum(batch["n_tokens"].to_numpy())
-            yield batch.append_column("before", pa.array(ends - batch["n_tokens"].to_numpy()))
-            total = int(ends[-1]) if len(ends) else total
-
-    frames = docs.select(id_column, text_column).mapInArrow(compress, schema).checkpoint()
-    stored = frames.repartitionByRange(id_column).sortWithinPartitions(id_column).mapInArrow(count_before, in_file)
-    (stored.withColumns({"file": F.spark_partition_id(), "dictionary_sha256": F.lit(digest)})
+            counts = np.array([len(x) // 4 for x in ids])
+            ends = total + np.cumsum(counts)
+            yield pa.RecordBatch.from_arrays([batch[id_column], pa.array(counts), pa.array([compressor.compress(x) for x in ids], pa.binary()),
+                                              pa.array(ends - counts)], schema.names)
+            total = int(ends[-1])
+
+    in_order = docs.select(id_column, text_column).repartitionByRange(id_column).sortWithinPartitions(id_column)
+    (in_order.mapInArrow(compress, schema).withColumns({"file": F.spark_partition_id(), "dictionary_sha256": F.lit(digest)})
      .write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder}/documents"))
     order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     (spark.read.parquet(f"{folder}/documents").groupBy("file").agg(F.sum("n_tokens").alias("n"))
