@@ -2,7 +2,8 @@
 
 Layout under a lake root::
 
-    raw/out_of_stock/source=…/ds=…/             effective response bodies, whole
+    raw/out_of_stock/source=…/ds=…/             the effective response's body as one document
+    raw/out_of_stock_fetches/source=…/ds=…/     which fetch each document came from
     bronze/out_of_stock/ds=…/source=…/          one JSON object per record, fields as text
     bronze/out_of_stock_quarantine/ds=…/source=…/   bodies that are not JSON arrays
     silver/out_of_stock/ds=…/                   typed records (fixed schema)
@@ -30,7 +31,7 @@ from lakeshelf.sources.tables import Tables
 from lakeshelf.session import checkpoint_root, new_run_folder
 
 FEED = "out_of_stock"
-RAW_SCHEMA = "fetch_id bigint, body string, source string, ds date"
+FETCHES_SCHEMA = "fetch_id bigint, has_body boolean, source string, ds date"
 BRONZE_FILE_SCHEMA = "fetch_id bigint, date string, product_id string, store_id string, ds date, source string"
 QUARANTINE_BODY_SCHEMA = "fetch_id bigint, body string, ds date, source string"
 QUARANTINE_SCHEMA = "fetch_id bigint, source string, position int, reason string, ds date"
@@ -80,13 +81,21 @@ def archive_raw(spark: SparkSession, stock_feed: DataFrame, lake: str, start=Non
                 on_missing: str = "skip") -> None:
     """Store each effective response body, unparsed, under its source and day."""
     _check_missing(stock_feed, start, end, on_missing)
-    responses = effective_responses(stock_feed, start, end)
-    write_partitioned(responses.select("fetch_id", "body", "source", "ds"), zone(lake, "raw"),
-                      ["source", "ds"], "json", ignoreNullFields="false")
+    responses = effective_responses(stock_feed, start, end).cache()
+    write_partitioned(responses.select(F.coalesce("body", F.lit("")).alias("value"), "source", "ds"), zone(lake, "raw"),
+                      ["source", "ds"], "text")
+    write_partitioned(responses.select("fetch_id", F.col("body").isNotNull().alias("has_body"), "source", "ds"),
+                      zone(lake, "raw", FEED + "_fetches"), ["source", "ds"], "parquet")
+    responses.unpersist()
 
 
 def read_raw(spark: SparkSession, lake: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMA).json(zone(lake, "raw"))
+    """``(source, ds, fetch_id, body)`` of the archived responses."""
+    # The writer ends a document with a line break of its own.
+    documents = (spark.read.schema("value string, source string, ds date").text(zone(lake, "raw"), wholetext=True)
+                 .select("source", "ds", F.expr("left(value, char_length(value) - 1)").alias("body")))
+    fetches = spark.read.schema(FETCHES_SCHEMA).parquet(zone(lake, "raw", FEED + "_fetches"))
+    return documents.join(fetches, ["source", "ds"]).select("source", "ds", "fetch_id", F.when(F.col("has_body"), F.col("body")).alias("body"))
 
 
 # ---------------------------------------------------------------- bronze

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshelf.pipelines.snapshots import DEFAULT_DAY, SHOP_TABLES, snapshot_to_bronze
 from lakeshelf.session import new_run_folder
 from lakeshelf.sinks.files import write_parquet, write_partitioned
-from lakeshelf.sources.feed import effective_responses, elements, is_object
+from lakeshelf.sources.feed import effective_responses, elements, is_object, plain_json
 from lakeshelf.sources.files import dated_path, read_csv
 from lakeshelf.sources.inferred import json_fields, json_types, text_types, with_json_types, with_text_types
 from lakeshelf.sources.tables import Tables
@@ -39,7 +39,7 @@ def promote_feed(spark: SparkSession, stock_feed: DataFrame, lake: str) -> DataF
     of them than a table can have columns. Names that differ only in case stay apart;
     reading such a history needs ``spark.sql.caseSensitive``."""
     landed, objects = f"{lake}/bronze/out_of_stock_whole", elements(effective_responses(stock_feed)).where(is_object("el"))
-    write_partitioned(objects.selectExpr("el as value", "ds"), landed, ["ds"], "text")
+    write_partitioned(objects.select(plain_json("el").alias("value"), "ds"), landed, ["ds"], "text")
     fields = json_fields(spark.read.schema("value string").text(landed))
     types = [tuple(row) for row in json_types(fields).collect()]
     if types:

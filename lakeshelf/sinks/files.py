@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeshelf.sinks.paths import path_exists
 
@@ -27,6 +29,7 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
+# A text that starts with a backslash gets another one, so the text \\N isn't read as NULL.
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -84,7 +87,9 @@ def write_csv_snapshot(df: DataFrame, day_path: str, max_records_per_file: int |
     the source (metadata-only for Parquet, pushed down for JDBC); Spark's
     ``Observation`` would count during the write, but once used it leaves the
     session unable to serialize MLlib training closures."""
-    writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    texts = {f.name: F.when(F.col(f"`{f.name}`").startswith("\\"), F.concat(F.lit("\\"), f"`{f.name}`")).otherwise(F.col(f"`{f.name}`"))
+             for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    writer = df.withColumns(texts).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.csv(day_path)

@@ -9,7 +9,9 @@ response is the status-200 response fetched last (ties: greatest
 
 Bodies are cut into the JSON texts of their elements JVM-side, whatever their
 size. Invalid JSON, text after the array included, gives NULL instead of failing
-the job.
+the job. Before that, every string in the body gets a leading ``s`` and every number
+is put in quotes. So a number keeps its digits as written, and text is never taken
+for a number or an object.
 """
 
 from __future__ import annotations
@@ -57,20 +59,46 @@ def effective_responses(stock_feed: DataFrame, start=None, end=None) -> DataFram
     return latest.select(F.col("r.fetch_id").alias("fetch_id"), "source", "ds", F.col("r.body").alias("body"))
 
 
+# A JSON string from quote to quote, and a number that is no field name.
+STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?!\s*:)"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def marked_json(body: Column | str) -> Column:
+    """JSON whose strings start with ``s`` and whose numbers are strings of their digits."""
+    strings = F.regexp_replace(body, STRING, '"s$1"')
+    return F.regexp_replace(strings, STRING.replace("(", "(s", 1) + "|" + NUMBER, '"$1$2"')
+
+
+def plain_json(marked: Column | str) -> Column:
+    """The JSON that ``marked_json`` was given."""
+    string = STRING[1:-1]
+    return F.regexp_replace(marked, f'(")s{string}(")|"([^"]*+)"', "$1$2$3$4")
+
+
+def _plain_text(value: Column) -> Column:
+    """A marked field as text: a string's content, a number's digits, other values as JSON."""
+    return (F.when(value.startswith("s"), F.substr(value, F.lit(2)))
+            .when(value.startswith("{") | value.startswith("["), plain_json(value)).otherwise(value))
+
+
 def with_items(responses: DataFrame) -> DataFrame:
-    """Add ``items``: the JSON text of each element, NULL when the body isn't one JSON array."""
+    """Add ``items``: the marked JSON of each element, NULL when the body isn't one JSON array."""
     # Only a body that is a single value, with nothing after it, fills a list of one.
-    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<array<string>>")
+    listed = F.from_json(F.concat(F.lit("["), marked_json("body"), F.lit("]")), "array<array<string>>", STRICT_JSON)
     return responses.withColumn("items", F.when(F.size(listed) == 1, F.get(listed, F.lit(0))))
 
 
 def elements(responses: DataFrame) -> DataFrame:
-    """One row per array element of valid bodies: ``position`` (0-based), ``el`` (its JSON
-    text, NULL for null) and ``record``, its known fields as text. Where an object repeats
-    a key, the last one counts."""
-    fields = ", ".join(f"{name} string" for name in RECORD_FIELDS)
+    """One row per array element of valid bodies: ``position`` (0-based), ``el`` (its marked
+    JSON, NULL for null), ``record``, its known fields as text, and ``numeric``, whether its
+    product is a number. Where an object repeats a key, the last one counts."""
+    fields = F.from_json("el", ", ".join(f"s{name} string" for name in RECORD_FIELDS))
     return (with_items(responses).select("fetch_id", "source", "ds", F.posexplode("items").alias("position", "el"))
-            .withColumn("record", F.from_json("el", fields)))
+            .withColumn("fields", fields)
+            .select("fetch_id", "source", "ds", "position", "el", F.col("fields.sproduct_id").rlike("^[-0-9]").alias("numeric"),
+                    F.struct(*(_plain_text(F.col(f"fields.s{name}")).alias(name) for name in RECORD_FIELDS)).alias("record")))
 
 
 def is_object(el: str) -> Column:
@@ -99,6 +127,15 @@ def typed_records(bronze: DataFrame) -> DataFrame:
                          integer_text("store_id").alias("store_id"))
 
 
+def product_lists(stock_feed: DataFrame) -> DataFrame:
+    """``(fetch_id, source, ds, fetched_at, products)`` of every good response that is one JSON
+    array, refetches included: the distinct products that it names, none for ``[]``."""
+    good = with_items(stock_feed.where(F.col("status") == 200).withColumn("ds", F.to_date("ds"))).where("items is not null")
+    named = F.transform("items", lambda el: integer_text(_plain_text(F.from_json(el, "sproduct_id string")["sproduct_id"])))
+    return good.select("fetch_id", "source", "ds", "fetched_at",
+                       F.array_distinct(F.filter(named, lambda p: p.isNotNull())).alias("products"))
+
+
 def silver_records(stock_feed: DataFrame, start=None, end=None) -> DataFrame:
     """The silver history as the feed pipeline leaves it, computed directly
     from the raw feed (effective responses only)."""
@@ -119,11 +156,10 @@ def record_problems(responses: DataFrame) -> DataFrame:
                       F.lit("bad_body").alias("reason")))
     els = elements(responses)
     product, date = F.col("record.product_id"), F.col("record.date")
-    is_number = F.from_json("el", "product_id double")["product_id"].isNotNull()
     parsed_date = parse_iso_date(date)
     reason = (F.when(~is_object("el"), "not_object")
               .when(product.isNull(), "no_product")
-              .when(~(is_number & product.rlike("^-?[0-9]+$")), "bad_product")
+              .when(~(F.col("numeric") & product.rlike("^-?[0-9]+$")), "bad_product")
               .when(date.isNull(), "no_date")
               .when(parsed_date.isNull(), "bad_date")
               .when(parsed_date != F.col("ds"), "date_mismatch"))
@@ -137,7 +173,8 @@ def record_fields(responses: DataFrame) -> DataFrame:
     """``(fetch_id, source, ds, field)`` for each top-level key of each object
     element, null-valued keys included."""
     return elements(responses).where(is_object("el")).select(
-        "fetch_id", "source", "ds", F.explode(F.array_distinct(F.json_object_keys("el"))).alias("field"))
+        "fetch_id", "source", "ds", F.explode(F.array_distinct(F.json_object_keys("el"))).alias("key")).select(
+        "fetch_id", "source", "ds", F.substr("key", F.lit(2)).alias("field"))
 
 
 # Reference SQL (DuckDB dialect) for the same steps, used to check the jobs:
