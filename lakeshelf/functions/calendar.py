@@ -42,3 +42,10 @@ def parse_iso_date(text: Column | str) -> Column:
     text = _col(text)
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                   F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def utc_instant(column: str) -> Column:
+    """A time without a zone as the instant that it is in UTC, whatever the session's zone is;
+    watermarks need instants."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(column)))
