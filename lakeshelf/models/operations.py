@@ -11,9 +11,10 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.calendar import iso_weekday
@@ -24,62 +25,81 @@ from lakeshelf.sources.tables import Tables
 
 # ---------------------------------------------------------------- late returns
 
-LATE_NUMERIC = ("rental_duration", "rental_rate", "length", "hour", "weekday", "renter_rentals")
+LATE_NUMERIC = ("rental_rate", "length", "renter_rentals", "renter_days", "renter_active")
+LATE_GROUPS = ("stage", "rating", "store")
 
 
-def rental_cases(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
-    """Rentals of existing films with a nominal duration, with features and,
-    for returned rentals, ``late`` (returned after the due date)."""
+def rental_cases(rental: DataFrame, inventory: DataFrame, film: DataFrame, renter: DataFrame) -> DataFrame:
+    """Rentals of existing films with a nominal duration, with what was known when the copy went
+    out, the due date and, for returned rentals, ``late`` (returned after the due date).
+    Returns before the rental are left out."""
     films = film.where(F.col("rental_duration").isNotNull()).select(
         "film_id", "rental_duration", F.col("rental_rate").cast("double").alias("rental_rate"), "length", "rating")
     copies = copies_with_film(inventory, films, ["rental_duration", "rental_rate", "length", "rating"])
     renter_rentals = rental.groupBy("customer_id").agg(F.count(F.lit(1)).alias("renter_rentals"))
-    r = (rental.select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
-         .join(copies, "inventory_id").join(renter_rentals, "customer_id"))
+    people = renter.select("customer_id", "create_date", (F.col("active") == 1).cast("double").alias("renter_active"))
+    r = (rental.where("return_date is null or return_date >= rental_date")
+         .select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
+         .join(copies, "inventory_id").join(renter_rentals, "customer_id").join(people, "customer_id", "left"))
     due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
     return r.withColumns({
         "rental_rate": F.coalesce("rental_rate", F.lit(0.0)),
         "length": F.coalesce("length", F.lit(0)),
         "rating": F.coalesce("rating", F.lit("unknown")),
-        "hour": F.hour("rental_date"), "weekday": iso_weekday("rental_date"),
-        "store": F.col("store_id").cast("string"),
+        "renter_days": F.coalesce(F.datediff("rental_date", "create_date"), F.lit(0)),
+        "renter_active": F.coalesce("renter_active", F.lit(0.0)),
+        "store": F.col("store_id").cast("string"), "due": due,
         "late": F.when(F.col("return_date").isNotNull(), (F.col("return_date") > due).cast("double"))})
 
 
+def _stage(days_out: Column | str) -> Column:
+    """The rental's duration and the whole days that it has lasted: one group for each pair."""
+    return F.concat_ws("/", "rental_duration", days_out).alias("stage")
+
+
+def stages_until_due(returned: DataFrame) -> DataFrame:
+    """One row per returned rental and day before it was due on which the copy was still out."""
+    days = F.timestamp_diff("DAY", "rental_date", "return_date").cast("int")
+    return returned.withColumn("days_out", F.explode(F.sequence(F.lit(0), F.least(days, F.col("rental_duration") - 1)))) \
+        .select("*", _stage("days_out"))
+
+
 def late_pipeline() -> Pipeline:
+    indexed, coded = ([f"{g}_{kind}" for g in LATE_GROUPS] for kind in ("i", "v"))
     return Pipeline(stages=[
-        StringIndexer(inputCols=["rating", "store"], outputCols=["rating_i", "store_i"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["rating_i", "store_i"], outputCols=["rating_v", "store_v"], handleInvalid="keep"),
+        StringIndexer(inputCols=list(LATE_GROUPS), outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=coded, handleInvalid="keep"),
         VectorAssembler(inputCols=list(LATE_NUMERIC), outputCol="num", handleInvalid="keep"),
         StandardScaler(inputCol="num", outputCol="num_s"),
-        VectorAssembler(inputCols=["num_s", "rating_v", "store_v"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="late", maxIter=100, regParam=0.01),
+        VectorAssembler(inputCols=["num_s", *coded], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="late", maxIter=100, regParam=0.001),
     ])
 
 
-def late_return_scores(cases: DataFrame, seed: int = 7):
-    """Fit on returned rentals (80%), report held-out accuracy, and score the
-    rentals still out. Returns ``(scores, accuracy)``."""
-    done = cases.where(F.col("late").isNotNull())
-    train, test = done.randomSplit([0.8, 0.2], seed)
-    model = late_pipeline().fit(train)
-    accuracy = (model.transform(test)
-                .agg(F.avg((F.col("prediction") == F.col("late")).cast("double"))).first()[0])
-    open_ = model.transform(cases.where(F.col("return_date").isNull()).withColumn("late", F.lit(0.0)))
-    scores = open_.select("rental_id", "customer_id", "film_id", "rental_date",
-                          vector_to_array("probability")[1].alias("p_late"))
-    return scores, accuracy
+def late_return_scores(cases: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The chance that each rental still out at ``as_of`` comes back late.
+
+    The longer a copy has been out, the likelier it will be late, so the model learns from every
+    day of the rentals returned by then. Rentals past their due date are late for certain."""
+    moment = F.lit(as_of)
+    known = F.coalesce(F.col("return_date") <= moment, F.lit(False))
+    model = late_pipeline().fit(stages_until_due(cases.where(known)))
+    out = (cases.where(~known & (F.col("rental_date") <= moment))
+           .withColumn("late", F.lit(0.0))
+           .select("*", _stage(F.least(F.timestamp_diff("DAY", "rental_date", moment).cast("int"), F.col("rental_duration") - 1))))
+    chance = F.when(F.col("due") < moment, 1.0).otherwise(vector_to_array("probability")[1])
+    return model.transform(out).select("rental_id", "customer_id", "film_id", "rental_date", chance.alias("p_late"))
 
 
 def late_return_risk(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    scores, _ = late_return_scores(rental_cases(t.rental, t.inventory, t.film))
-    return scores
+    now = t.rental.agg(F.greatest(F.max("rental_date"), F.max("return_date"))).first()[0]
+    return late_return_scores(rental_cases(t.rental, t.inventory, t.film, t.renter), now or dt.datetime(1970, 1, 1))
 
 
 # ---------------------------------------------------------------- out-of-stock forecast
 
-OOS_FEATURES = ("out_today", "out_last7", "streak", "units_last7", "price")
+OOS_FEATURES = ("out_today", "out_last7", "out_share", "streak", "units_last7", "price")
 
 
 def product_days(stock_feed: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -98,12 +118,14 @@ def product_days(stock_feed: DataFrame, shop_orders: DataFrame, products: DataFr
     grid = (days.join(out, ["product_id", "ds"], "left").join(units, ["product_id", "ds"], "left")
             .fillna(0, subset=["out", "units"]))
     w = Window.partitionBy("product_id").orderBy("ds")
-    last7 = w.rowsBetween(-6, 0)
+    last7, so_far = w.rowsBetween(-6, 0), w.rowsBetween(Window.unboundedPreceding, 0)
     grid = grid.withColumns({
         "out_today": F.col("out").cast("double"),
         "out_last7": F.sum("out").over(last7).cast("double"),
+        # How often the product has been out so far, drawn towards never while few days are known.
+        "out_share": F.log((F.sum("out").over(so_far) + 0.5) / (F.count(F.lit(1)).over(so_far) + 30)),
         "units_last7": F.sum("units").over(last7).cast("double"),
-        "run_id": F.sum(1 - F.col("out")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        "run_id": F.sum(1 - F.col("out")).over(so_far),
         "out_next": F.lead("out").over(w).cast("double")})
     streak = Window.partitionBy("product_id", "run_id").orderBy("ds")
     # Days out in a row up to today: rows since the last day not out.
@@ -119,25 +141,35 @@ def oos_pipeline() -> Pipeline:
     ])
 
 
-def out_of_stock_next_day(grid: DataFrame, holdout_days: int = 28):
-    """Train on all but the last ``holdout_days`` labelled days, report
-    held-out accuracy, refit on every labelled day and forecast the day
-    after the last report from the last day's features. Returns
-    ``(forecast, accuracy)``."""
+def ranking_quality(scored: DataFrame, label: str, score: str) -> float:
+    """How often a case with label 1 scores higher than one with label 0; 0.5 is chance."""
+    return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=score).evaluate(scored)
+
+
+def out_of_stock_next_day(grid: DataFrame, holdout_days: int = 28) -> tuple[DataFrame, float]:
+    """Forecast the day after the last report from the last day's features.
+
+    Few products are out on a given day, so a fixed chance can't tell them: as many products
+    are predicted as were out on an average day of the last ``holdout_days``, the likeliest
+    ones, ties included. Returns ``(forecast, quality)``, with the ranking quality on those
+    days of a model trained on the days before. Without days of both kinds it is NaN."""
     checkpoint_root(grid.sparkSession)
     grid = grid.checkpoint()
     labelled = grid.where(F.col("out_next").isNotNull())
-    last = labelled.agg(F.max("ds")).first()[0]
-    cut = last - dt.timedelta(days=holdout_days)
-    model = oos_pipeline().fit(labelled.where(F.col("ds") <= F.lit(cut)))
-    accuracy = (model.transform(labelled.where(F.col("ds") > F.lit(cut)))
-                .agg(F.avg((F.col("prediction") == F.col("out_next")).cast("double"))).first()[0])
-    model = oos_pipeline().fit(labelled)
+    last, products = labelled.agg(F.max("ds"), F.count_distinct("product_id")).first()
+    recent = F.col("ds") > F.lit(last - dt.timedelta(days=holdout_days))
+    chance = vector_to_array("probability")[1].alias("p_out")
+    held = labelled.where(recent)
+    share, days_before = held.agg(F.avg("out_next")).first()[0], labelled.where(~recent)
+    quality = float("nan")
+    if 0 < share < 1 and not days_before.isEmpty():
+        quality = ranking_quality(oos_pipeline().fit(days_before).transform(held).select("out_next", chance), "out_next", "p_out")
     today = grid.where(F.col("out_next").isNull()).withColumn("out_next", F.lit(0.0))
-    forecast = model.transform(today).select(
-        "product_id", F.date_add("ds", 1).alias("forecast_ds"),
-        vector_to_array("probability")[1].alias("p_out"), F.col("prediction").cast("int").alias("predicted_out"))
-    return forecast, accuracy
+    forecast = oos_pipeline().fit(labelled).transform(today).select("product_id", F.date_add("ds", 1).alias("forecast_ds"), chance).checkpoint()
+    expected = round(share * products)
+    least = forecast.orderBy(F.desc("p_out")).limit(expected).agg(F.min("p_out")).first()[0] if expected else None
+    predicted = F.coalesce(F.col("p_out") >= F.lit(least).cast("double"), F.lit(False)).cast("int")
+    return forecast.withColumn("predicted_out", predicted), quality
 
 
 def out_of_stock_forecast(spark: SparkSession, root: str) -> DataFrame:
