@@ -3,8 +3,8 @@
 Graphs here are given as a bipartite edge list ``(node, hub)`` -- for the
 co-star graph, actors linked to films: two actors are neighbours when they
 share a hub. Connected components and hop distances run directly on the
-bipartite list, so the pairs inside a hub are never listed. PageRank needs
-the distinct neighbours, so ``hub_pagerank`` joins the members of each hub.
+bipartite list, so the pairs inside a hub are never listed. PageRank and core
+numbers need the distinct neighbours, so they join the members of each hub.
 
 Each iteration is a pair of joins and aggregations; the evolving state (one
 row per node) is checkpointed to the shared checkpoint folder so lineage
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.session import checkpoint_root
@@ -108,13 +108,42 @@ def pagerank(nodes: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: flo
     return state.select("id", "rank")
 
 
-def hub_pagerank(links: DataFrame, node: str, hub: str, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
-    """``(node, rank)``: PageRank on the graph whose neighbours share a hub.
+def neighbour_pairs(links: DataFrame, node: str, hub: str) -> tuple[DataFrame, DataFrame]:
+    """``(src, h)`` and the distinct ``(src, dst)`` of different nodes with a common hub.
 
-    The graph's edges are the distinct pairs of nodes with a common hub. They come
-    from a join on the hub, whose large partitions adaptive execution spreads over
-    several tasks."""
+    The pairs come from a join on the hub, whose large partitions adaptive execution
+    spreads over several tasks."""
     members = links.select(F.col(node).alias("src"), F.col(hub).alias("h")).distinct()
-    pairs = (members.join(members.withColumnRenamed("src", "dst"), "h").where("src != dst")
-             .select("src", "dst").distinct())
+    return members, (members.join(members.withColumnRenamed("src", "dst"), "h").where("src != dst")
+                     .select("src", "dst").distinct())
+
+
+def hub_pagerank(links: DataFrame, node: str, hub: str, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+    """``(node, rank)``: PageRank on the graph whose neighbours share a hub."""
+    members, pairs = neighbour_pairs(links, node, hub)
     return pagerank(members.select(F.col("src").alias("id")), pairs, damping, tol).withColumnRenamed("id", node)
+
+
+def core_numbers(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(id, core)``: for each node the greatest k such that it belongs to a set of nodes with
+    at least k neighbours each within the set.
+
+    Every node starts with its number of neighbours and then, round by round, takes the
+    greatest k for which k neighbours still claim at least k. Claims only fall, and where none
+    does any more they are the core numbers. Neighbours are counted by their claim, so a node
+    with very many of them is never gathered in one place."""
+    checkpoint_root(_spark(nodes))
+    edges = pairs.checkpoint()
+    claims = (nodes.select("id").distinct().join(edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("core")), "id", "left")
+              .select("id", F.coalesce("core", F.lit(0)).alias("core")).checkpoint())
+    higher = Window.partitionBy("id").orderBy(F.desc("claim"))
+    while True:
+        counted = (edges.join(claims.select(F.col("id").alias("dst"), F.col("core").alias("claim")), "dst")
+                   .groupBy(F.col("src").alias("id"), "claim").agg(F.count(F.lit(1)).alias("n")))
+        supported = (counted.select("id", F.least("claim", F.sum("n").over(higher)).alias("k"))
+                     .groupBy("id").agg(F.max("k").alias("k")))
+        new = (claims.join(supported, "id", "left")
+               .select("id", F.least("core", F.coalesce("k", "core")).alias("core"), F.col("core").alias("before")).checkpoint())
+        claims = new.drop("before")
+        if new.where("core < before").isEmpty():
+            return claims

@@ -57,7 +57,7 @@ def merge_changes(spark: SparkSession, changes: DataFrame, table: str, key: str,
     latest = (changes.unionByName(kept.select(changes.columns)).groupBy("key_range", key)
               .agg(F.max(F.struct(*newest, *rest)).alias("row")).select("key_range", key, "row.*"))
     number = 1 + max((int(path.rsplit("=", 1)[1]) for path in matching_paths(spark, f"{table}/merge=*")), default=0)
-    latest.write.partitionBy("key_range").parquet(f"{table}/merge={number}")
+    latest.hint("rebalance", "key_range").write.partitionBy("key_range").parquet(f"{table}/merge={number}")
 
 
 def read_merged(spark: SparkSession, table: str, schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshelf.operators.graph import bipartite_components, bipartite_hops, hub_pagerank
+from lakeshelf.operators.graph import bipartite_components, bipartite_hops, core_numbers, hub_pagerank, neighbour_pairs
 from lakeshelf.sources.tables import Tables
 
 
@@ -39,6 +39,18 @@ def actor_costar_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return costar_pagerank(Tables(spark, root).film_actor)
 
 
+def costar_core_numbers(film_actor: DataFrame) -> DataFrame:
+    """How deep each actor sits in the co-star graph: ``core`` is the greatest k for which the
+    actor belongs to a circle where everyone has at least k co-stars; 0 without co-stars."""
+    members, pairs = neighbour_pairs(film_actor, "actor_id", "film_id")
+    return core_numbers(members.select(F.col("src").alias("id")), pairs).select(
+        F.col("id").alias("actor_id"), F.col("core").cast("int").alias("core"))
+
+
+def actor_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return costar_core_numbers(Tables(spark, root).film_actor)
+
+
 def cast_similarity(film_actor: DataFrame, k: int = 5, hot_threshold: int = 64) -> DataFrame:
     """For each film, the ``k`` films with the greatest Jaccard overlap of
     distinct cast (> 0), ties to the smaller film id.

@@ -38,12 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when neither is set -- a local session, as in tests -- a
-    fresh temporary folder is created and registered.
+    folder). When neither is set, a local session gets a fresh temporary folder;
+    on a cluster that fails, for executors couldn't see a folder of one machine.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="lakeshelf-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
