@@ -33,6 +33,9 @@ FURNITURE = set("nav header footer aside form menu dialog".split())
 FURNITURE_NAMES = set("ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies disclaimer "
                       "footer header menu modal nav navbar navigation newsletter notice popup promo related share sidebar "
                       "social sponsored subscribe toolbar widget".split())
+# Words that may follow such a word and leave its meaning: "share-buttons", but not "share-prices".
+FURNITURE_PARTS = set("area bar block body box btn button buttons container content form group icon icons inner item items left "
+                      "link links list main message outer panel post posts right row section slot text title top wrap wrapper".split())
 # Before such a word they tell how the page is laid out, as in "no-sidebar".
 LAYOUT_WORDS = set("has no with without".split())
 
@@ -128,6 +131,10 @@ LABELLED_BLOCKS = """
  18   0   55   0   45   3  0 0  1
  65   8   40   0    2 100  0 0  1
   8   0   50   0   70   0  0 0  1
+  3   0    0   0    3  67  0 0  1
+  3  67    3   0    1   0  0 0  1
+  4   0    5  40    4  50  0 0  1
+  6  50    9   0    7   0  0 0  1
 """
 
 
@@ -158,7 +165,8 @@ def names_furniture(names: str, whole: bool) -> bool:
     """Whether class, id and role values mark page furniture; ``whole`` if only by undivided names."""
     for name in names.lower().split():
         words = [name] if whole else name.replace("_", "-").split("-")
-        if any(w in FURNITURE_NAMES and before not in LAYOUT_WORDS for before, w in zip(["", *words], words)):
+        marks = [i for i, w in enumerate(words) if w in FURNITURE_NAMES and (i == 0 or words[i - 1] not in LAYOUT_WORDS)]
+        if marks and all(w in FURNITURE_PARTS or not w.isalpha() for w in words[marks[-1] + 1:]):
             return True
     return False
 
@@ -301,8 +309,11 @@ def main_text(html: str) -> str:
     """The article's blocks in page order, white space inside each turned into single
     spaces, with an empty line between them."""
     reader = BlockReader()
+    cut = html.rfind("<!--")
+    if cut >= 0 and html.find("-->", cut) < 0:  # the page breaks off inside a comment
+        html = html[:cut]
     cut = html.rfind("<")
-    if cut > html.rfind(">") and html[cut + 1:cut + 2].isalpha():  # the page breaks off inside a tag
+    if cut > html.rfind(">") and html[cut + 1:].lstrip("/")[:1].isalpha():  # or inside a tag
         html = html[:cut]
     reader.feed(html)
     reader.close()

@@ -133,3 +133,21 @@ def test_layout_names_and_forms_do_not_hide_the_page():
 def test_elements_without_end_tags_end_at_the_next_one():
     assert html_text.main_text("<p class='ad'>Buy<p>Ships sail.<ul><li class='ad'>Buy<li>Far.</ul>") == "Ships sail.\n\nFar."
     assert html_text.main_text("<table><tr><td class='menu'>Home<td>Ships<tr><td>sail.</table>") == "Ships\n\nsail."
+
+
+def test_text_beside_links_outside_an_article_stays():
+    page = "<p>Short story one.</p><p>See <a href='a'>this one</a></p><p>End.</p>"
+    assert html_text.main_text(page) == "Short story one.\n\nSee this one\n\nEnd."
+
+
+def test_names_that_only_contain_a_furniture_word_hide_nothing():
+    for name in ("share-prices", "related-work", "header-image"):
+        assert html_text.main_text(f"<article><p>One.</p><div class='{name}'>Two.</div></article>") == "One.\n\nTwo.", name
+    for name in ("share-buttons", "related", "ad-slot-2", "cookie-notice", "comments_list"):
+        assert html_text.main_text(f"<article><p>One.</p><div class='{name}'>Two.</div></article>") == "One.", name
+
+
+def test_pages_that_break_off():
+    for end in ("</article", "</", "<!-- not > closed", "<a href='x", "<!-- a --><!-- b"):
+        assert html_text.main_text(f"<article>Ships sail.{end}").startswith("Ships sail."), end
+        assert "<" not in html_text.main_text(f"<article>Ships sail.{end}").replace("</", ""), end
