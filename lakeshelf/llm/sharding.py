@@ -38,10 +38,11 @@ def sort_key(text: Column, row_id: Column) -> Column:
 def choose_splitters(rows: DataFrame, ranges: int) -> np.ndarray:
     """At most ``ranges - 1`` keys that cut the order into ranges of about equal bytes.
 
-    Rows are drawn with a chance that follows their size. A text whose copies hold
-    several splitters is cut inside; any other splitter moves to the start of its text."""
-    drawn = (rows.select("key", (-F.log(1 - F.rand(7)) / F.col("size")).alias("turn"))
-             .orderBy("turn").limit(ranges * SAMPLES_PER_RANGE).select("key").toPandas()["key"])
+    Each row is drawn on its own, with a chance that follows its size, so no task compares
+    it with others. A text whose copies hold several splitters is cut inside; any other
+    splitter moves to the start of its text."""
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    drawn = rows.where(F.rand(7) * total < F.col("size") * (ranges * SAMPLES_PER_RANGE)).select("key").toPandas()["key"]
     keys = np.sort(drawn.to_numpy(np.int64))
     if not len(keys):
         return keys
