@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, folder)``, with the documents that the stage before
 kept and the folder of tables, and returns a DataFrame. All but the last return the
 columns of ``documents``.
+
+A NULL text counts as empty, and the quality rules drop it with all other very short ones.
+Rows that repeat each other are copies, of which one stays. Without documents, or if no
+document is good enough, the result is empty.
 """
 
 from __future__ import annotations

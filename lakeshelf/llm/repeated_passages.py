@@ -39,6 +39,8 @@ from lakeshelf.session import checkpoint_root
 BATCH_BYTES = 1 << 20
 # Text whose runs a task sorts at a time.
 SORTED_BYTES = 16 << 20
+# Text whose runs, or whose documents, make up one group; a task holds one at a time.
+GROUP_BYTES = 64 << 20
 NO_ID = np.iinfo(np.int64).max
 WHOLE_RUN, MIXED_RUN, STRING = 0, 1, 2
 
@@ -205,10 +207,11 @@ def _collect_runs(parts: int, length: int, id_column: str, text_column: str):
             # In the order of the batch, ids pack well.
             first, known = np.sort(order[new & ~later]), np.sort(order[new & later])
             part = (anchor >> np.uint64(32)).astype(np.int64) % parts
+            # Known repeats need no comparison, and one line may have very many: they go by document.
             for packed in (
                     _packed(part[first], parts, {"before": before[first].astype(np.uint32), "after": after[first].astype(np.uint32),
                                                  "content": content[first], "id": ids[first]}),
-                    _packed(part[known], parts, {"known_content": content[known], "known_id": ids[known]})):
+                    _packed(_spread(ids[known], parts), parts, {"known_content": content[known], "known_id": ids[known]})):
                 yield pa.RecordBatch.from_arrays(
                     [packed["part"], *(packed[c] if c in packed.schema.names else pa.nulls(packed.num_rows, pa.binary())
                                        for c in RUN_COLUMNS)], ["part", *RUN_COLUMNS])
@@ -377,10 +380,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     with the same id don't remove each other's passages; a NULL id comes after all
     others; NULL texts are empty. Ids are whole numbers. Other columns are not read.
 
-    Buckets are spread over as many tasks as ``spark.sql.shuffle.partitions`` says."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    The number of groups follows the bytes of the texts, and is no less than
+    ``spark.sql.shuffle.partitions``."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(id_column, text_column)
+    size = texts.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES)
     framed = StructType([docs.schema[id_column], StructField(text_column, BinaryType()), StructField("part", IntegerType())])
     grouped = texts.withColumn("part", _group_of(id_column, parts)).mapInArrow(_compress(text_column), framed).groupBy("part")
     found = (texts.mapInArrow(_collect_runs(parts, length, id_column, text_column), PACKED)

@@ -1,6 +1,7 @@
 import re
 from collections import defaultdict
 
+import pytest
 import xxhash
 
 from lakeshelf.llm import exact_dedup, repeated_passages, simhash
@@ -19,7 +20,9 @@ def test_exact_copies_match_grouping_by_text(docs, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(min(group)[1] for group in groups.values())
 
 
-def test_repeated_passages_match_a_search_for_every_string(docs, texts):
+@pytest.mark.parametrize("group_bytes", [64 << 20, 4000])
+def test_repeated_passages_match_a_search_for_every_string(docs, texts, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
     seen, expected = set(), {}
     for i in sorted(texts):
         data = (texts[i] or "").encode()
