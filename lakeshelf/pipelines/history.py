@@ -43,7 +43,8 @@ def load_snapshot(spark: SparkSession, snapshot: DataFrame, folder: str, day: dt
     """Store the snapshot of ``day`` and bring the history in ``folder`` up to date with it.
 
     Two rows are the same version if all their columns are equal, NULLs included; rows that a
-    snapshot repeats count once. Snapshots come in order of their days; one that was loaded
+    snapshot repeats count once. The table has no columns named ``valid_from``, ``valid_to``,
+    ``open``, ``here`` or ``ds``. Snapshots come in order of their days; one that was loaded
     already changes nothing."""
     done = _finished(spark, folder)
     if day in done:
