@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,7 +33,6 @@ class TableSpec:
     name: str
     drop: Sequence[str] = ()
     schema: StructType | None = None
-    extra: Mapping[str, str] = field(default_factory=dict)
 
 
 def snapshot_to_bronze(spark: SparkSession, tables: Mapping[str, DataFrame], lake: str,

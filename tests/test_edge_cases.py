@@ -164,7 +164,7 @@ def test_pandas_available():
     assert pd.Timestamp(T0) == T0
 
 
-def test_cast_similarity_same_for_any_popularity_threshold(spark):
+def test_cast_similarity_matches_a_comparison_of_all_films(spark):
     from lakeshelf.plans.graph import cast_similarity
 
     rng = random.Random(9)
@@ -180,10 +180,10 @@ def test_cast_similarity_same_for_any_popularity_threshold(spark):
         scored = sorted(((-len(ca & cb) / len(ca | cb), g) for g, cb in casts.items() if g != f and ca & cb))
         want += [(f, g, -j, r + 1) for r, (j, g) in enumerate(scored[:5])]
     want = sorted((f, g, round(j, 9), r) for f, g, j, r in want)
-    for threshold in (1, 3, 10, 10_000):
+    for k in (1, 3, 5):
         got = sorted((r.film_id, r.similar_film_id, round(r.jaccard, 9), r.rank)
-                     for r in cast_similarity(df, hot_threshold=threshold).collect())
-        assert got == want, threshold
+                     for r in cast_similarity(df, k).collect())
+        assert got == [row for row in want if row[3] <= k], k
 
 
 @pytest.mark.parametrize("stars", [31, 32])
