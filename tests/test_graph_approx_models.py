@@ -5,6 +5,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeshelf.models import operations, renters
@@ -147,6 +148,20 @@ def test_churn_model_scores_every_renter(spark, root):
     assert accuracy >= min(majority, 1 - majority) and 0 <= accuracy <= 1
 
 
+def test_best_films_match_a_search_through_all():
+    draw = np.random.default_rng(3)
+    people, films = (draw.integers(-3, 4, (n, 4)).astype(np.float32) for n in (40, 900))
+    seen = [draw.choice(900, n, replace=False).tolist() for n in [*range(0, 38), 893, 900]]
+    found = renters.best_unseen(pa.table({"id": pa.array(range(40), pa.int32()), "features": people.tolist(), "seen": pa.array(seen, pa.list_(pa.int32()))}),
+                                pa.table({"id": pa.array(range(900), pa.int32()), "features": films.tolist()}), 10)
+    expected = []
+    for i, row in enumerate(people @ films.T):
+        left = sorted(set(range(900)) - set(seen[i]), key=lambda f: (-row[f], f))
+        expected += [(i, f, row[f]) for f in left[:10]]
+    assert sorted(zip(*found.to_pydict().values()), key=lambda r: (r[0], -r[2], r[1])) == expected
+    assert found.num_rows == 38 * 10 + 7
+
+
 def test_recommendations_are_unseen(spark, root):
     t = Tables(spark, root)
     interest = renters.film_interest(t.rental, t.inventory, t.film)
