@@ -1,9 +1,10 @@
 """Approximate rental statistics: sketches where exact answers cost a shuffle
 of every distinct value.
 
-* distinct renters use HyperLogLog++ (``approx_count_distinct``), whose
-  buffers merge map-side; a relative standard deviation of 2% keeps the
-  per-group buffer near 3 KB while 95% of estimates stay within 5%;
+* distinct renters use HyperLogLog sketches that merge map-side and grow with
+  what they hold: a few bytes for the many films with a few renters in a month,
+  4 KB at most. With a relative standard deviation of 2%, 95% of estimates stay
+  within 5%;
 * hour quantiles use Spark's Greenwald-Khanna summaries
   (``percentile_approx``), rank error at most ``1/accuracy``;
 * heavy films are found from per-film counts combined map-side -- the counts
@@ -12,6 +13,8 @@ of every distinct value.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +29,9 @@ def _rentals_with_film(rental: DataFrame, inventory: DataFrame, film: DataFrame,
 
 def film_month_renters(rental, inventory, film, rsd: float = 0.02) -> DataFrame:
     r = _rentals_with_film(rental, inventory, film, ["customer_id", "rental_date"])
+    power = math.ceil(2 * math.log2(1.04 / rsd))
     return (r.groupBy("film_id", month_key("rental_date").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("renters")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(power))).alias("renters")))
 
 
 def approx_distinct_renters_per_film_month(spark: SparkSession, root: str) -> DataFrame:
