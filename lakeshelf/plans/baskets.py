@@ -41,10 +41,11 @@ def substitutes(stock_feed: DataFrame, shop_orders: DataFrame, products: DataFra
              .join(aisles, "product_id"))
     out = (reported_products(stock_feed).select("product_id", F.col("ds").alias("order_date")).distinct()
            .join(aisles, "product_id").withColumnRenamed("product_id", "missing_id"))
-    buyers = (lines.select("client_id", F.col("product_id").alias("missing_id"), "order_date")
-              .join(out, ["missing_id", "order_date"], "left_anti").select("client_id", "missing_id").distinct())
-    seen = (lines.join(out, ["aisle_id", "order_date"]).where("product_id <> missing_id")
-            .join(buyers, ["client_id", "missing_id"], "left_semi")
+    buyers = (lines.select("client_id", "aisle_id", F.col("product_id").alias("missing_id"), "order_date")
+              .join(out, ["missing_id", "order_date"], "left_anti").select("client_id", "aisle_id", "missing_id").distinct())
+    # A client buys few products of an aisle, while many of it can be out on one day.
+    seen = (lines.join(buyers, ["client_id", "aisle_id"]).where("product_id <> missing_id")
+            .join(out, ["missing_id", "aisle_id", "order_date"])
             .groupBy("aisle_id", "missing_id", "product_id").agg(F.count("*").alias("orders")))
     total = seen.groupBy("missing_id").agg(F.sum("orders").alias("all_orders"))
     usual = lines.groupBy("product_id").agg(F.count("*").alias("usual"))
