@@ -82,10 +82,11 @@ def archive_raw(spark: SparkSession, stock_feed: DataFrame, lake: str, start=Non
     """Store each effective response body, unparsed, under its source and day."""
     _check_missing(stock_feed, start, end, on_missing)
     responses = effective_responses(stock_feed, start, end).cache()
+    pairs = responses.count()
     write_partitioned(responses.select(F.coalesce("body", F.lit("")).alias("value"), "source", "ds"), zone(lake, "raw"),
-                      ["source", "ds"], "text")
+                      ["source", "ds"], "text", small_folders=pairs)
     write_partitioned(responses.select("fetch_id", F.col("body").isNotNull().alias("has_body"), "source", "ds"),
-                      zone(lake, "raw", FEED + "_fetches"), ["source", "ds"], "parquet")
+                      zone(lake, "raw", FEED + "_fetches"), ["source", "ds"], "parquet", small_folders=pairs)
     responses.unpersist()
 
 
@@ -110,10 +111,10 @@ def load_to_bronze(spark: SparkSession, stock_feed: DataFrame, lake: str, start=
     _check_missing(stock_feed, start, end, on_missing)
     existed = path_exists(spark, zone(lake, "bronze"))
     responses = effective_responses(stock_feed, start, end).cache()
-    records = bronze_records(responses)
+    records, pairs = bronze_records(responses), responses.count()
     mode = "append" if rerun == "append" else "overwrite"
     write_partitioned(records.select("fetch_id", "date", "product_id", "store_id", "ds", "source"),
-                      zone(lake, "bronze"), ["ds", "source"], "json", mode=mode, ignoreNullFields="false")
+                      zone(lake, "bronze"), ["ds", "source"], "json", mode=mode, small_folders=pairs, ignoreNullFields="false")
     quarantine, bad = zone(lake, "bronze", FEED + "_quarantine"), bad_bodies(responses)
     if mode == "overwrite" and path_exists(spark, quarantine):
         kept = spark.read.schema("fetch_id bigint, body string, ds date, source string").json(quarantine).select("ds", "source").distinct()
@@ -122,7 +123,7 @@ def load_to_bronze(spark: SparkSession, stock_feed: DataFrame, lake: str, start=
         clear_partitions(spark, quarantine, [[("ds", r["ds"]), ("source", r["source"])] for r in healed],
                          "fetch_id bigint, body string", "json")
     write_partitioned(bad.select("fetch_id", "body", "ds", "source"), quarantine, ["ds", "source"], "json", mode=mode,
-                      ignoreNullFields="false")
+                      small_folders=pairs, ignoreNullFields="false")
     if rerun != "append" and existed:
         cleared = _empty_pairs(spark, responses, records)
         clear_partitions(spark, zone(lake, "bronze"), cleared, BRONZE_FILE_SCHEMA.replace(", ds date, source string", ""),
@@ -206,7 +207,7 @@ def replay_append_reruns(spark: SparkSession, stock_feed: DataFrame, lake: str,
         batch = runs.where(F.col("run") == i)
         write_partitioned(bronze_records(batch.drop("run")).select(
             "fetch_id", "date", "product_id", "store_id", "ds", "source"),
-            bronze_path, ["ds", "source"], "json", mode="append", ignoreNullFields="false")
+            bronze_path, ["ds", "source"], "json", mode="append", small_folders=batch.count(), ignoreNullFields="false")
         pairs = batch.select("source", "ds")
         day_bronze = read_bronze(spark, lake).join(pairs, ["source", "ds"], "left_semi")
         write_partitioned(typed_records(day_bronze).select("fetch_id", "source", "date", "product_id",

@@ -9,6 +9,7 @@ ends in the same state as one full run.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,10 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
+# Partitions that one task writes where each holds little: making their files takes most of the time.
+FOLDERS_PER_TASK = 50
+
+
 def partition_path(base: str, spec: Sequence[tuple[str, object]]) -> str:
     """``base/k1=v1/k2=v2`` for a partition spec."""
     return "/".join([base.rstrip("/")] + [f"{k}={v}" for k, v in spec])
@@ -40,18 +45,26 @@ def partition_path(base: str, spec: Sequence[tuple[str, object]]) -> str:
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str,
                       mode: str = "overwrite", max_records_per_file: int | None = None,
-                      **options) -> None:
+                      small_folders: int | None = None, **options) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
     The rows are first rebalanced on the partition columns: each day is
     written by few tasks (few files per day), while adaptive execution
     splits a day holding a large share of the rows over several tasks and
-    merges small ones. ``maxRecordsPerFile`` bounds a single file."""
+    merges small ones. ``maxRecordsPerFile`` bounds a single file.
+
+    Merging goes by size, so one task would write very many partitions of a few
+    rows. For these give their rough number as ``small_folders``: they are dealt out
+    by number, each to one task."""
     if mode == "overwrite" and not path_exists(df.sparkSession, path):
         # Nothing to replace yet: a plain write skips the per-partition
         # staging and renames of dynamic overwrite.
         mode = "append"
-    writer = (df.hint("rebalance", *partition_cols).write
+    if small_folders is None:
+        dealt = df.hint("rebalance", *partition_cols)
+    else:
+        dealt = df.repartition(max(1, math.ceil(small_folders / FOLDERS_PER_TASK)), *partition_cols)
+    writer = (dealt.write
               .mode(mode).partitionBy(*partition_cols).format(fmt)
               .option("partitionOverwriteMode", "dynamic"))
     if max_records_per_file:

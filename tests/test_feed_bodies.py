@@ -78,3 +78,15 @@ def test_snapshots_keep_the_text_of_a_null_mark(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, `a.b` string")
     write_csv_snapshot(rows, f"{tmp_path}/day")
     assert [tuple(r) for r in read_csv(spark, f"{tmp_path}/day", rows.schema).orderBy("id").collect()] == list(enumerate(texts))
+
+
+def test_many_small_responses_are_archived_by_several_tasks(spark, tmp_path):
+    days = [dt.date(2021, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    fetched = spark.createDataFrame([(i, "w", day, dt.datetime(2021, 6, 1), 200, f"[{i}]") for i, day in enumerate(days)],
+                                    "fetch_id long, source string, ds date, fetched_at timestamp, status int, body string")
+    jobs.archive_raw(spark, fetched, str(tmp_path))
+    for folder, ending in (("out_of_stock", "txt"), ("out_of_stock_fetches", "parquet")):
+        files = [file.name for file in (tmp_path / "raw" / folder).glob(f"*/*/*.{ending}")]
+        assert len(files) == 120
+        assert len({name.split("-")[1] for name in files}) == 3
+    assert {(r["ds"], r["fetch_id"], r["body"]) for r in jobs.read_raw(spark, str(tmp_path)).collect()} == {(day, i, f"[{i}]") for i, day in enumerate(days)}
