@@ -8,6 +8,7 @@ the next four weeks of store rentals.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -23,6 +24,17 @@ from lakeshelf.plans.feed import reported_products
 from lakeshelf.session import checkpoint_root
 from lakeshelf.sources.tables import Tables
 
+# Rentals, or days of products, that one task learns from.
+TASK_ROWS = 500_000
+
+
+def dealt_out(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, in as many parts as keep each one small. Spark judges
+    parts by their compressed size, which says little about the room that features take."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+    return df.repartition(tasks, *columns)
+
+
 # ---------------------------------------------------------------- late returns
 
 LATE_NUMERIC = ("rental_rate", "length", "renter_rentals", "renter_days", "renter_active")
@@ -40,7 +52,7 @@ def rental_cases(rental: DataFrame, inventory: DataFrame, film: DataFrame, rente
     people = renter.select("customer_id", "create_date", (F.col("active") == 1).cast("double").alias("renter_active"))
     r = (rental.where("return_date is null or return_date >= rental_date")
          .select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
-         .join(copies, "inventory_id").join(renter_rentals, "customer_id").join(people, "customer_id", "left"))
+         .join(renter_rentals, "customer_id").join(people, "customer_id", "left").join(copies, "inventory_id"))
     due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
     return r.withColumns({
         "rental_rate": F.coalesce("rental_rate", F.lit(0.0)),
@@ -83,7 +95,10 @@ def late_return_scores(cases: DataFrame, as_of: dt.datetime) -> DataFrame:
     day of the rentals returned by then. Rentals past their due date are late for certain."""
     moment = F.lit(as_of)
     known = F.coalesce(F.col("return_date") <= moment, F.lit(False))
-    model = late_pipeline().fit(stages_until_due(cases.where(known)))
+    returned = cases.where(known).select("rental_date", "return_date", "rental_duration", "late", *LATE_NUMERIC, "rating", "store")
+    returned = dealt_out(returned, returned.count()).persist()
+    model = late_pipeline().fit(stages_until_due(returned))
+    returned.unpersist()
     out = (cases.where(~known & (F.col("rental_date") <= moment))
            .withColumn("late", F.lit(0.0))
            .select("*", _stage(F.least(F.timestamp_diff("DAY", "rental_date", moment).cast("int"), F.col("rental_duration") - 1))))

@@ -37,3 +37,16 @@ def test_out_of_stock_forecast_ranks_better_than_chance(tables):
     predicted = [r["p_out"] for r in rows if r["predicted_out"]]
     assert 0 < len(predicted) < len(rows) / 5
     assert min(predicted) > max(r["p_out"] for r in rows if not r["predicted_out"])
+
+
+def largest_part(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_late_returns_are_learned_in_small_parts(tables, monkeypatch):
+    monkeypatch.setattr(operations, "TASK_ROWS", 1000)
+    parts, stages = [], operations.stages_until_due
+    monkeypatch.setattr(operations, "stages_until_due", lambda returned: parts.append(largest_part(returned)) or stages(returned))
+    cases = operations.rental_cases(tables.rental, tables.inventory, tables.film, tables.renter)
+    operations.late_return_scores(cases, dt.datetime(2021, 9, 15))
+    assert parts[0] < 1200
