@@ -128,24 +128,24 @@ def product_days(stock_feed: DataFrame, shop_orders: DataFrame, products: DataFr
     days = products.select("product_id", F.col("price").cast("double").alias("price")).select(
         "product_id", "price", F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"])))
         .alias("ds"))
+    rows = products.count() * ((span["hi"] - span["lo"]).days + 1)
     units = (shop_orders.where(F.col("order_date").isNotNull()).groupBy("product_id", F.col("order_date").alias("ds"))
              .agg(F.sum("quantity").alias("units")))
-    grid = (days.join(out, ["product_id", "ds"], "left").join(units, ["product_id", "ds"], "left")
-            .fillna(0, subset=["out", "units"]))
+    grid = (dealt_out(days, rows, "product_id", "ds").join(out, ["product_id", "ds"], "left")
+            .join(units, ["product_id", "ds"], "left").fillna(0, subset=["out", "units"]))
     w = Window.partitionBy("product_id").orderBy("ds")
     last7, so_far = w.rowsBetween(-6, 0), w.rowsBetween(Window.unboundedPreceding, 0)
-    grid = grid.withColumns({
+    grid = dealt_out(grid, rows, "product_id").withColumns({
         "out_today": F.col("out").cast("double"),
         "out_last7": F.sum("out").over(last7).cast("double"),
         # How often the product has been out so far, drawn towards never while few days are known.
         "out_share": F.log((F.sum("out").over(so_far) + 0.5) / (F.count(F.lit(1)).over(so_far) + 30)),
         "units_last7": F.sum("units").over(last7).cast("double"),
-        "run_id": F.sum(1 - F.col("out")).over(so_far),
+        "day": F.row_number().over(w),
         "out_next": F.lead("out").over(w).cast("double")})
-    streak = Window.partitionBy("product_id", "run_id").orderBy("ds")
-    # Days out in a row up to today: rows since the last day not out.
-    return grid.withColumn("streak", F.when(F.col("out") == 1, F.row_number().over(streak) - 1)
-                           .otherwise(0).cast("double"))
+    # Days out in a row up to today: rows since the last day not out, or else since the first day.
+    last_in = F.coalesce(F.max(F.when(F.col("out") == 0, F.col("day"))).over(so_far), F.lit(1))
+    return grid.withColumn("streak", (F.col("day") - last_in).cast("double")).drop("day")
 
 
 def oos_pipeline() -> Pipeline:

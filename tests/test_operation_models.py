@@ -1,6 +1,7 @@
 """Forecasts of late returns and shortages against plain baselines."""
 
 import datetime as dt
+import json
 import os
 
 import numpy as np
@@ -50,3 +51,16 @@ def test_late_returns_are_learned_in_small_parts(tables, monkeypatch):
     cases = operations.rental_cases(tables.rental, tables.inventory, tables.film, tables.renter)
     operations.late_return_scores(cases, dt.datetime(2021, 9, 15))
     assert parts[0] < 1200
+
+
+def test_product_days_lie_in_small_parts_with_days_out_in_a_row(spark, monkeypatch):
+    monkeypatch.setattr(operations, "TASK_ROWS", 50)
+    out = {1: (1, 2, 4, 5), 2: (3,)}
+    feed = [(d, "w", dt.date(2021, 1, d), dt.datetime(2021, 1, d, 9), 200, json.dumps([{"product_id": p} for p in out if d in out[p]])) for d in range(1, 6)]
+    grid = operations.product_days(
+        spark.createDataFrame(feed, "fetch_id long, source string, ds date, fetched_at timestamp, status int, body string"),
+        spark.createDataFrame([], "product_id long, order_date date, quantity int"),
+        spark.createDataFrame([(p, 1.0) for p in range(1, 201)], "product_id long, price double")).cache()
+    streaks = {p: [r["streak"] for r in grid.where(F.col("product_id") == p).orderBy("ds").collect()] for p in out}
+    assert streaks == {1: [0, 1, 0, 1, 2], 2: [0, 0, 1, 0, 0]}
+    assert grid.count() == 1000 and largest_part(grid) < 150
