@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from lakeshelf.session import checkpoint_root
 
+# Nodes that every machine can hold whole: some 20 MB.
+BROADCAST_NODES = 1_000_000
+
 
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
@@ -124,6 +127,16 @@ def hub_pagerank(links: DataFrame, node: str, hub: str, damping: float = 0.85, t
     return pagerank(members.select(F.col("src").alias("id")), pairs, damping, tol).withColumnRenamed("id", node)
 
 
+def edges_to_recount(edges: DataFrame, claims: DataFrame, fallen: DataFrame, broadcast: bool) -> DataFrame:
+    """The edges of the nodes that lost a neighbour's support when claims fell from ``before`` to ``now``.
+
+    With ``broadcast`` the nodes go to the edges, so the edges needn't be shuffled to meet them."""
+    sent = F.broadcast if broadcast else lambda nodes: nodes
+    lost = (edges.join(sent(fallen), "dst").join(sent(claims.withColumnRenamed("id", "src")), "src")
+            .where("now < core and core <= before").select("src").distinct())
+    return edges.join(sent(lost), "src", "left_semi")
+
+
 def core_numbers(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(id, core)``: for each node the greatest k such that it belongs to a set of nodes with
     at least k neighbours each within the set.
@@ -131,19 +144,23 @@ def core_numbers(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     Every node starts with its number of neighbours and then, round by round, takes the
     greatest k for which k neighbours still claim at least k. Claims only fall, and where none
     does any more they are the core numbers. Neighbours are counted by their claim, so a node
-    with very many of them is never gathered in one place."""
+    with very many of them is never gathered in one place. Once few claims fall in a round, only
+    the nodes that lost a neighbour's support by it count theirs again."""
     checkpoint_root(_spark(nodes))
     edges = pairs.checkpoint()
     claims = (nodes.select("id").distinct().join(edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("core")), "id", "left")
               .select("id", F.coalesce("core", F.lit(0)).alias("core")).checkpoint())
-    higher = Window.partitionBy("id").orderBy(F.desc("claim"))
+    higher, nodes_in_all, around = Window.partitionBy("id").orderBy(F.desc("claim")), claims.count(), edges
     while True:
-        counted = (edges.join(claims.select(F.col("id").alias("dst"), F.col("core").alias("claim")), "dst")
+        counted = (around.join(claims.select(F.col("id").alias("dst"), F.col("core").alias("claim")), "dst")
                    .groupBy(F.col("src").alias("id"), "claim").agg(F.count(F.lit(1)).alias("n")))
         supported = (counted.select("id", F.least("claim", F.sum("n").over(higher)).alias("k"))
                      .groupBy("id").agg(F.max("k").alias("k")))
         new = (claims.join(supported, "id", "left")
                .select("id", F.least("core", F.coalesce("k", "core")).alias("core"), F.col("core").alias("before")).checkpoint())
         claims = new.drop("before")
-        if new.where("core < before").isEmpty():
+        fallen = new.where("core < before").select(F.col("id").alias("dst"), F.col("core").alias("now"), "before")
+        n = fallen.count()
+        if not n:
             return claims
+        around = edges_to_recount(edges, claims, fallen, nodes_in_all <= BROADCAST_NODES) if n <= nodes_in_all / 10 else edges

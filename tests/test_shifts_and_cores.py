@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
+from lakeshelf.operators.graph import edges_to_recount
 from lakeshelf.plans import graph, shifts
 
 
@@ -54,3 +55,18 @@ def test_core_numbers_match_peeling(spark):
             left[other].discard(actor)
     found = graph.costar_core_numbers(spark.createDataFrame(sorted(links) * 2, "actor_id long, film_id long"))
     assert {r["actor_id"]: r["core"] for r in found.collect()} == expected
+
+
+def test_only_nodes_that_lost_support_count_their_neighbours_again(spark):
+    edges = spark.createDataFrame([(a, b) for x, y in ((1, 2), (2, 3), (3, 4), (2, 5)) for a, b in ((x, y), (y, x))], "src long, dst long")
+    claims = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 1), (5, 3)], "id long, core long")
+    fallen = spark.createDataFrame([(2, 1, 2)], "dst long, now long, before long")
+    for broadcast in (True, False):
+        # 1 still has the support of 2, and 5 never had it.
+        assert [(r["src"], r["dst"]) for r in edges_to_recount(edges, claims, fallen, broadcast).orderBy("dst").collect()] == [(3, 2), (3, 4)]
+
+
+def test_core_numbers_of_a_long_chain_behind_a_circle(spark):
+    films = [(a, 0) for a in range(5)] + [(a, f) for f in range(4, 30) for a in (f, f + 1)]
+    found = graph.costar_core_numbers(spark.createDataFrame(films, "actor_id long, film_id long"))
+    assert {r["actor_id"]: r["core"] for r in found.collect()} == {a: 4 if a < 5 else 1 for a in range(31)}
