@@ -19,6 +19,41 @@ REMEMBERED_WORDS = 550_000
 BYTE_LETTERS = byte_letters()
 
 
+class WordMemory(dict):
+    """The ids of words, encoded when a word is first asked for.
+
+    Once half of the words that fit are new, those not asked for since the last time are forgotten."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encoded(word)
+        self[word] = ids
+        return ids
+
+    def _encoded(self, word: str) -> bytes:
+        """Signs after letters are tokens of their own, and Latin-1 letters need no more than
+        lower case and the vocabulary's merges."""
+        if word.isalpha():
+            if word.isascii() or max(word) < "\u0100":
+                letters = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+                return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters)])
+        elif (stem := word.rstrip(punctuation)) != word and stem.isalpha():
+            return self[stem] + self[word[len(stem):]]
+        return b"".join([i.to_bytes(4, "little") for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
+
+    def forget(self) -> None:
+        if len(self) > REMEMBERED_WORDS // 2:
+            self.older.clear()
+            self.older.update(self)
+            self.clear()
+
+
 class WordTokenizer:
     """The tokenizers library with a memory of words."""
 
@@ -27,35 +62,15 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.known = WordMemory(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers, without added special tokens."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn(set().union(*words).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words. Signs after letters are tokens of their own, and
-        Latin-1 letters need no more than lower case and the vocabulary's merges."""
-        stems = {word: stem for word in words if (stem := word.rstrip(punctuation)) != word and stem.isalpha()}
-        signs = {word[len(stem):] for word, stem in stems.items()}
-        new = words.difference(stems).union(stems.values(), signs).difference(self.known)
-        model, other = self.tokenizer.model, []
-        for word in new:
-            if word.isalpha() and max(word) < "\u0100":
-                letters = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
-                self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(letters)])
-            else:
-                other.append(word)
-        for start in range(0, len(other), 10_000):
-            part = other[start:start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.known[word[len(stem):]]
+        encoded = []
+        for text in texts:
+            self.known.forget()
+            encoded.append(b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" "))))
+        return encoded
 
 
 @lru_cache(maxsize=2)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lakeshelf.llm import bpe, packing, token_files
+from lakeshelf.llm import bpe, packing, token_files, word_tokens
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,14 @@ def test_empty_tables(spark, no_docs, tokenizers_folder, tmp_path):
     assert packing.pack(packing.token_pieces(no_docs, words)).count() == 0
     token_files.write_tokens(no_docs, f"{tmp_path}/store", words)
     assert token_files.read_tokens(spark, f"{tmp_path}/store").count() == 0
+
+
+def test_full_memory_forgets_only_words_not_asked_for_since(monkeypatch, tokenizers_folder):
+    monkeypatch.setattr(word_tokens, "REMEMBERED_WORDS", 20)
+    path, encoded = f"{tokenizers_folder}/word_bpe_49k.json", []
+    encode = word_tokens.WordMemory._encoded
+    monkeypatch.setattr(word_tokens.WordMemory, "_encoded", lambda self, word: encoded.append(word) or encode(self, word))
+    texts = [f"common {' '.join(chr(97 + i) * n for n in range(1, 9))}, É{i}" for i in range(12)]
+    found = word_tokens.WordTokenizer(path).encode([*texts, texts[0]])
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [Tokenizer.from_file(path).encode(x).ids for x in [*texts, texts[0]]]
+    assert encoded.count("common") == 1 and encoded.count("aaa") == 2
